@@ -22,6 +22,8 @@ def duck(data_dir: str, sql: str):
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
