@@ -20,8 +20,13 @@ def data_root() -> str:
     return root
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package from the repository folder.
+    os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
     scratch = tempfile.mkdtemp(prefix="epiframe-test-")
     s = (SparkSession.builder.master("local[8]").appName("epiframe-tests")
          .config("spark.sql.shuffle.partitions", "8")
