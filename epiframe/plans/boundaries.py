@@ -156,3 +156,135 @@ def county_centroids(spark: SparkSession, root: str) -> DataFrame:
     nz = F.when(F.col("area") != 0, F.col("area"))
     return agg.select(*KEEP, "area", F.try_divide(F.col("wx"), nz).alias("cen_lon"),
                       F.try_divide(F.col("wy"), nz).alias("cen_lat"))
+
+
+# Parsed documents, rings and vertices, for the reference SQL.
+_GEOMETRY_CTE = """
+docs AS (
+  SELECT doc_id, state, county, geojson, json_valid(geojson) AS valid FROM boundary_docs
+),
+typed AS (
+  SELECT *, CASE WHEN valid THEN geojson ->> '$.features[0].geometry.type' END AS gtype FROM docs
+),
+parts_of AS (
+  SELECT doc_id, state, county, gtype,
+         CASE WHEN gtype = 'Polygon' THEN [json_transform(geojson -> '$.features[0].geometry.coordinates', '[[["DOUBLE"]]]')]
+              WHEN gtype = 'MultiPolygon' THEN json_transform(geojson -> '$.features[0].geometry.coordinates', '[[[["DOUBLE"]]]]')
+         END AS parts
+  FROM typed WHERE valid
+),
+polys AS (
+  SELECT doc_id, state, county, unnest(parts) AS polygon, generate_subscripts(parts, 1) - 1 AS part
+  FROM parts_of WHERE parts IS NOT NULL
+),
+ring_rows AS (
+  SELECT doc_id, state, county, part, unnest(polygon) AS positions, generate_subscripts(polygon, 1) - 1 AS ring FROM polys
+),
+vertex_rows AS (
+  SELECT doc_id, state, county, CAST(part AS INTEGER) AS part, CAST(ring AS INTEGER) AS ring,
+         CAST(generate_subscripts(positions, 1) - 1 AS INTEGER) AS vertex, unnest(positions) AS pos
+  FROM ring_rows
+),
+vertices AS (
+  SELECT doc_id, state, county, part, ring, vertex, pos[1] AS lon, pos[2] AS lat FROM vertex_rows
+)"""
+
+
+def _geo(body: str) -> str:
+    return "WITH " + _GEOMETRY_CTE.strip() + "\n" + body
+
+
+COUNTY_BOUNDARY_VERTICES_SQL = _geo("SELECT * FROM vertices")
+PROJECTED_VERTICES_SQL = _geo("""
+SELECT doc_id, part, ring, vertex, radians(lon) AS x,
+       CASE WHEN abs(lat) < 90 THEN ln(tan(pi() / 4 + radians(lat) / 2)) END AS y
+FROM vertices""")
+COUNTY_BOUNDING_BOXES_SQL = _geo("""
+SELECT doc_id, state, county, min(lon) AS min_lon, max(lon) AS max_lon, min(lat) AS min_lat, max(lat) AS max_lat
+FROM vertices GROUP BY doc_id, state, county""")
+COUNTY_OUTLINES_SQL = _geo("""
+SELECT doc_id, state, county, CAST(part AS INTEGER) AS part, CAST(ring AS INTEGER) AS ring,
+       list_transform(positions, lambda p: {'lon': p[1], 'lat': p[2]}) AS points,
+       CAST(len(positions) AS INTEGER) AS n_points,
+       COALESCE(positions[1] = positions[len(positions)], FALSE) AS closed
+FROM ring_rows""")
+COUNTY_CENTROIDS_SQL = _geo(""",
+edges AS (
+  SELECT doc_id, state, county, part, ring, lon, lat,
+         COALESCE(lead(lon) OVER w, first_value(lon) OVER w) AS lon2,
+         COALESCE(lead(lat) OVER w, first_value(lat) OVER w) AS lat2
+  FROM vertices WINDOW w AS (PARTITION BY doc_id, part, ring ORDER BY vertex)
+),
+ring_sums AS (
+  SELECT doc_id, state, county, part, ring,
+         SUM(lon * lat2 - lon2 * lat) / 2 AS a,
+         SUM((lon + lon2) * (lon * lat2 - lon2 * lat)) AS mx,
+         SUM((lat + lat2) * (lon * lat2 - lon2 * lat)) AS my
+  FROM edges GROUP BY doc_id, state, county, part, ring
+),
+weighted AS (
+  SELECT doc_id, state, county, CASE WHEN ring = 0 THEN 1.0 ELSE -1.0 END AS s, a, mx, my FROM ring_sums
+)
+SELECT doc_id, state, county, SUM(s * abs(a)) AS area,
+       CASE WHEN SUM(s * abs(a)) <> 0 THEN SUM(s * sign(a) * mx / 6) / SUM(s * abs(a)) END AS cen_lon,
+       CASE WHEN SUM(s * abs(a)) <> 0 THEN SUM(s * sign(a) * my / 6) / SUM(s * abs(a)) END AS cen_lat
+FROM weighted GROUP BY doc_id, state, county""")
+SIGN_PAIRED_VERTICES_SQL = _geo(""",
+numbers AS (
+  SELECT doc_id, state, county,
+         list_transform(regexp_extract_all(CAST(geojson -> '$.features[0].geometry.coordinates' AS VARCHAR),
+                        '-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?', 0), lambda s: CAST(s AS DOUBLE)) AS x
+  FROM docs WHERE valid
+),
+idx AS (SELECT doc_id, state, county, x, unnest(range(2, len(x) + 1)) AS i FROM numbers)
+SELECT doc_id, state, county, CAST(i AS INTEGER) AS seq, x[i - 1] AS lon, x[i] AS lat
+FROM idx WHERE x[i - 1] < 0 AND x[i] >= 0""")
+BOUNDARY_DOC_VALIDATION_SQL = _geo(""",
+checked AS (
+  SELECT t.doc_id, t.state, t.county, t.valid, t.gtype,
+         CASE WHEN t.valid THEN COALESCE(json_array_length(t.geojson, '$.features'), 0) END AS features,
+         CASE WHEN t.valid THEN t.geojson -> '$.features[0].geometry' END AS g,
+         p.parts,
+         COUNT(*) OVER (PARTITION BY t.state, t.county, t.geojson) > 1 AS repeated
+  FROM typed t LEFT JOIN parts_of p ON p.doc_id = t.doc_id
+),
+status AS (
+  SELECT *, CASE WHEN NOT valid THEN 'malformed'
+                 WHEN features = 0 OR g IS NULL OR CAST(g AS VARCHAR) = 'null' THEN 'no_features'
+                 WHEN gtype IS NULL OR gtype NOT IN ('Polygon', 'MultiPolygon') THEN 'not_polygon'
+                 ELSE 'ok' END AS status,
+         flatten(COALESCE(parts, [])) AS flat
+  FROM checked
+)
+SELECT doc_id, state, county, status, gtype AS geometry_type, CAST(features AS INTEGER) AS features,
+       CAST(CASE WHEN status = 'ok' THEN len(flat) ELSE 0 END AS INTEGER) AS rings,
+       CAST(CASE WHEN status = 'ok' THEN COALESCE(list_sum(list_transform(flat, lambda r: len(r))), 0) ELSE 0 END AS INTEGER) AS vertices,
+       CAST(CASE WHEN status = 'ok' THEN COALESCE(list_sum(list_transform(flat, lambda r: CASE WHEN r[1] <> r[len(r)] THEN 1 ELSE 0 END)), 0) ELSE 0 END AS INTEGER) AS open_rings,
+       repeated
+FROM status""")
+
+
+def _map_sql(body: str) -> str:
+    from .counties import _SCOPE, _population_sql
+    return _population_sql() + "," + _SCOPE + "," + _GEOMETRY_CTE + """,
+georgia_vertices AS (SELECT * FROM vertices WHERE state = 'Georgia'),
+rate_map AS (
+  SELECT r.date, r.county, r.cases, r.deaths, r.pop, r.cases_per_thousand, v.doc_id, v.part, v.ring, v.vertex, v.lon, v.lat
+  FROM rates r JOIN georgia_vertices v ON r.county = v.county
+)
+""" + body
+
+
+COUNTY_RATE_MAP_SQL = _map_sql("SELECT * FROM rate_map")
+MISSING_BOUNDARIES_SQL = _map_sql(
+    "SELECT DISTINCT county FROM scope WHERE county NOT IN (SELECT county FROM georgia_vertices WHERE county IS NOT NULL)")
+MAP_FRAME_INDEX_SQL = _map_sql(
+    "SELECT date, row_number() OVER (ORDER BY date) AS frame FROM (SELECT DISTINCT date FROM rate_map)")
+MAP_FRAME_COUNT_SQL = _map_sql(
+    "SELECT COUNT(DISTINCT date) AS dates, 2 * COUNT(DISTINCT date) AS frames FROM rate_map")
+RATE_COLOR_SCALE_SQL = _map_sql("""
+SELECT date, county, cases_per_thousand,
+       CASE WHEN cases_per_thousand IS NULL THEN NULL WHEN hi = lo THEN 0.5
+            ELSE (cases_per_thousand - lo) / (hi - lo) END AS scaled
+FROM (SELECT DISTINCT date, county, cases_per_thousand FROM rate_map),
+     (SELECT min(cases_per_thousand) AS lo, max(cases_per_thousand) AS hi FROM rate_map)""")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import rate_per_capita
 from ..operators.joins import lookup_join, missing_keys
+from ..sources.html import CELL as _CELL
 from ..sources.html import population_rows, table_cells
 from ..sources.tables import read_table
 from .rollups import observations, us_place_totals
@@ -129,3 +130,137 @@ def approx_rate_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
     q = F.percentile_approx("cases_per_thousand", [0.1, 0.5, 0.9], accuracy)
     out = rates.groupBy("date").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return out.select("date", "n", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))
+
+
+def _cell_text_sql(cell: str) -> str:
+    from ..functions.text import TRIM_PATTERN
+    from ..sources.html import CELL_INNER, ENTITIES
+    text = f"regexp_replace(regexp_extract({cell}, '{CELL_INNER}', 1), '<[^>]*>', '', 'g')"
+    for entity, char in ENTITIES:
+        text = f"replace({text}, '{entity}', '{char.replace(chr(39), chr(39) * 2)}')"
+    return f"regexp_replace({text}, '{TRIM_PATTERN}', '', 'g')"
+
+
+def _tables_sql() -> str:
+    from ..sources.html import CELL, HIDDEN, ROW, TABLE
+    first = f"regexp_extract_all(rows[1], '{CELL}', 0)"
+    return f"""
+visible AS (SELECT page_id, url, regexp_replace(html, '{HIDDEN}', '', 'g') AS h FROM population_pages),
+tables AS (
+  SELECT page_id, url, unnest(t) AS table_html, generate_subscripts(t, 1) - 1 AS table_index
+  FROM (SELECT page_id, url, regexp_extract_all(h, '{TABLE}', 1) AS t FROM visible)
+),
+table_rows AS (
+  SELECT page_id, url, table_index, regexp_extract_all(table_html, '{ROW}', 1) AS rows FROM tables
+),
+headed AS (
+  SELECT *, list_transform({first}, lambda c: {_cell_text_sql('c')}) AS first_texts,
+         CASE WHEN len({first}) > 0
+                   AND list_bool_and(list_transform({first}, lambda c: lower(regexp_extract(c, '(?is)^<(t[dh])', 1)) = 'th'))
+              THEN list_transform({first}, lambda c: {_cell_text_sql('c')}) END AS headers
+  FROM table_rows
+),
+row_cells AS (
+  SELECT page_id, url, table_index, headers, first_texts, unnest(rows) AS row_html, generate_subscripts(rows, 1) - 1 AS row_index
+  FROM headed
+)"""
+
+
+HTML_TABLE_CELLS_SQL = "WITH " + _tables_sql().strip() + f""",
+cells AS (
+  SELECT page_id, table_index, row_index, headers, unnest(c) AS cell, generate_subscripts(c, 1) - 1 AS col_index
+  FROM (SELECT *, regexp_extract_all(row_html, '{_CELL}', 0) AS c FROM row_cells)
+)
+SELECT page_id, CAST(table_index AS INTEGER) AS table_index, CAST(row_index AS INTEGER) AS row_index,
+       CAST(col_index AS INTEGER) AS col_index,
+       lower(regexp_extract(cell, '(?is)^<(t[dh])', 1)) = 'th' AS is_header,
+       headers[col_index + 1] AS header, {_cell_text_sql('cell')} AS text
+FROM cells"""
+
+_NUMBER_SQL = "CASE WHEN regexp_matches(regexp_replace(@v, '{trim}', '', 'g'), '{dec}') THEN TRY_CAST(regexp_replace(@v, '{trim}', '', 'g') AS DOUBLE) END"
+
+
+def _population_sql() -> str:
+    from ..functions.text import DECIMAL_PATTERN, TRIM_PATTERN
+    from ..sources.html import CELL
+    num = _NUMBER_SQL.format(trim=TRIM_PATTERN, dec=DECIMAL_PATTERN).replace("@v", "replace(texts[list_position(header, 'Population')], ',', '')")
+    county = f"regexp_replace(replace(texts[list_position(header, 'County')], 'County', ''), '{TRIM_PATTERN}', '', 'g')"
+    return "WITH " + _tables_sql().strip() + f""",
+pop_table AS (
+  SELECT page_id, min(table_index) AS table_index FROM headed
+  WHERE list_contains(first_texts, 'Rank') AND list_contains(first_texts, 'County') AND list_contains(first_texts, 'Population')
+  GROUP BY page_id
+),
+body AS (
+  SELECT r.page_id, r.url, r.first_texts AS header,
+         list_transform(regexp_extract_all(r.row_html, '{CELL}', 0), lambda c: {_cell_text_sql('c')}) AS texts
+  FROM row_cells r JOIN pop_table p ON r.page_id = p.page_id AND r.table_index = p.table_index
+  WHERE r.row_index >= 1
+),
+population AS (
+  SELECT page_id,
+         CASE WHEN regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/([^/?#]+)', 1) <> ''
+              THEN list_aggregate(list_transform(string_split(replace(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/([^/?#]+)', 1), '-', ' '), ' '),
+                                                 lambda w: upper(w[1]) || lower(w[2:])), 'string_agg', ' ') END AS state,
+         {county} AS county, {num} AS pop
+  FROM body
+  WHERE texts[1] IS NULL OR NOT contains(texts[1], 'Census Bur')
+)"""
+
+
+POPULATION_TABLE_SQL = _population_sql() + "\nSELECT page_id, state, county, pop FROM population"
+
+_SCOPE = """
+scope AS (
+  SELECT date, county, CAST(cases AS DOUBLE) AS cases, CAST(deaths AS DOUBLE) AS deaths FROM county_series
+  WHERE state = 'Georgia' AND date >= DATE '2020-05-01' AND county IS NOT NULL AND county <> 'Unknown'
+),
+rates AS (
+  SELECT s.date, s.county, s.cases, s.deaths, p.pop,
+         CASE WHEN p.pop <> 0 THEN 1000 * s.cases / p.pop END AS cases_per_thousand
+  FROM scope s LEFT JOIN (SELECT county, pop FROM population WHERE state = 'Georgia') p ON s.county = p.county
+),
+state_totals AS (
+  SELECT state, date, SUM(cases) AS cases, COALESCE(SUM(deaths), 0) AS deaths,
+         COUNT(DISTINCT CASE WHEN county <> 'Unknown' THEN county END) AS counties
+  FROM county_series GROUP BY state, date
+)"""
+
+
+def with_rates(body: str) -> str:
+    return _population_sql() + "," + _SCOPE + "\n" + body
+
+
+GEORGIA_COUNTY_SCOPE_SQL = with_rates("SELECT * FROM scope")
+COUNTY_DAILY_RATES_SQL = with_rates("SELECT * FROM rates")
+MISSING_POPULATIONS_SQL = with_rates("""
+SELECT DISTINCT county FROM scope
+WHERE county NOT IN (SELECT county FROM population WHERE state = 'Georgia' AND pop IS NOT NULL AND county IS NOT NULL)""")
+STATE_TOTALS_FROM_COUNTIES_SQL = with_rates("SELECT state, date, CAST(cases AS BIGINT) AS cases, CAST(deaths AS BIGINT) AS deaths, counties FROM state_totals")
+STATE_DAILY_RATES_SQL = with_rates("""
+SELECT t.state, t.date, CAST(t.cases AS BIGINT) AS cases, p.pop, CASE WHEN p.pop <> 0 THEN 1000 * t.cases / p.pop END AS cases_per_thousand
+FROM state_totals t JOIN (SELECT state, SUM(pop) AS pop FROM population GROUP BY state HAVING SUM(pop) IS NOT NULL) p
+  ON t.state = p.state""")
+COUNTY_SERIES_DUPLICATES_SQL = """
+SELECT state, county, date, COUNT(*) AS rows, min(cases) AS min_cases, max(cases) AS max_cases,
+       COUNT(DISTINCT (fips, cases, deaths)) = 1 AS identical
+FROM county_series GROUP BY state, county, date HAVING COUNT(*) >= 2"""
+TOP_COUNTY_RATES_SQL = with_rates("""
+SELECT date, county, cases, pop, cases_per_thousand FROM rates
+WHERE date = (SELECT max(date) FROM rates) AND cases_per_thousand IS NOT NULL
+ORDER BY cases_per_thousand DESC, county ASC NULLS LAST, cases DESC LIMIT 10""")
+
+
+def _source_reconciliation_sql() -> str:
+    from .sql_common import TOTALS_CTE
+    return "WITH " + TOTALS_CTE + """,
+state_totals AS (SELECT state, date, SUM(cases) AS cases FROM county_series GROUP BY state, date),
+report AS (SELECT province AS state, ds, confirmed AS report_confirmed FROM us_totals WHERE province IS NOT NULL),
+county AS (SELECT state, date AS ds, CAST(cases AS DOUBLE) AS county_cases FROM state_totals)
+SELECT COALESCE(r.state, c.state) AS state, COALESCE(r.ds, c.ds) AS ds, r.report_confirmed, c.county_cases,
+       r.report_confirmed - c.county_cases AS diff,
+       CASE WHEN c.county_cases <> 0 THEN (r.report_confirmed - c.county_cases) / c.county_cases END AS rel_diff
+FROM report r FULL OUTER JOIN county c ON r.state = c.state AND r.ds = c.ds"""
+
+
+SOURCE_RECONCILIATION_SQL = _source_reconciliation_sql()
