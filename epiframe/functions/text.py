@@ -13,6 +13,17 @@ WHITE_SPACE_CLASS = (
 )
 TRIM_PATTERN = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
+# The same White_Space characters as a plain string, for Spark's native
+# character-set trim (no regex): tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# spaces U+2000 to U+200A, line separator, paragraph separator, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
@@ -22,8 +33,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_unicode(c: Column | str) -> Column:
-    """Remove Unicode white space at both ends (Spark's ``trim`` only drops spaces)."""
-    return F.regexp_replace(_col(c), TRIM_PATTERN, "")
+    """Remove Unicode white space at both ends (plain ``trim`` only drops spaces)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:
@@ -32,14 +43,23 @@ def clean_text(c: Column | str) -> Column:
     return F.when(t != "", t)
 
 
+def decimal_of_trimmed(t: Column) -> Column:
+    """Read already trimmed text as a double when it is a plain decimal number, else null.
+
+    Digits-only text (the common case) skips the regex; a cast alone would
+    also accept forms such as ``Infinity`` or ``1d``.
+    """
+    digits_only = (F.length(t) > 0) & (F.length(F.translate(t, "0123456789", "")) == 0)
+    return F.when(digits_only, t.try_cast("double")).when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+
+
 def parse_decimal(c: Column | str) -> Column:
     """Read trimmed text as a double when it is a plain decimal number, else null.
 
     ``NA``, empty text, thousands separators and words all give null, so a bad
     field never fails the job (ANSI casts would raise).
     """
-    t = trim_unicode(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return decimal_of_trimmed(trim_unicode(c))
 
 
 def strip_token(c: Column | str, token: str) -> Column:
@@ -53,9 +73,16 @@ def parse_grouped_number(c: Column | str) -> Column:
 
 
 def date_from_file_name(c: Column | str) -> Column:
-    """The report day encoded in a ``MM-dd-yyyy.csv`` file name."""
-    stamp = F.regexp_extract(_col(c), r"([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv$", 1)
-    return F.try_to_date(F.when(stamp != "", stamp), "MM-dd-yyyy")
+    """The report day encoded in a ``MM-dd-yyyy.csv`` file name (null for other names).
+
+    Built from substrings and a plain date cast rather than a regex and a
+    pattern parser, since it runs once per report row.
+    """
+    tail = F.right(_col(c), F.lit(14))
+    iso = F.concat(F.substring(tail, 7, 4), F.lit("-"), F.substring(tail, 1, 2), F.lit("-"), F.substring(tail, 4, 2))
+    shaped = (tail.endswith(".csv") & (F.substring(tail, 3, 1) == "-") & (F.substring(tail, 6, 1) == "-")
+              & (F.length(F.translate(F.substring(tail, 1, 10), "0123456789", "")) == 2))
+    return F.when(shaped, iso.try_cast("date"))
 
 
 def file_name_for_date(c: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import DEFAULT_RULES, NameRule, canonical_country, canonical_province, load_rules
-from ..functions.text import clean_text, date_from_file_name, parse_decimal
+from ..functions.text import clean_text, date_from_file_name, decimal_of_trimmed, trim_unicode
 from ..session import bounded_broadcast
 from .tables import read_table
 
@@ -90,22 +90,36 @@ def rules_for(spark: SparkSession, root: str | None) -> tuple[NameRule, ...]:
 def clean_reports(rows: DataFrame, rules: tuple[NameRule, ...] = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trim, parse and rename raw report rows into the canonical schema.
 
-    The province rules see the already canonical country.  ``keep`` carries
-    extra raw columns through (used by audits and the streaming sinks).
+    The province rules see the already canonical country.  The work is
+    staged in three projections (trim, country rules, province rules) so
+    every trimmed value and the canonical country are computed once per row;
+    Catalyst keeps the stages apart rather than copy those expressions into
+    every branch of the rule chains.  ``keep`` carries extra raw columns
+    through (used by audits and the streaming sinks).
     """
-    country = canonical_country(clean_text("country_region"), rules)
-    province = canonical_province(clean_text("province_state"), country, rules)
-    return rows.select(
-        country.alias("country"),
-        province.alias("province"),
-        parse_decimal("confirmed").alias("confirmed"),
-        parse_decimal("deaths").alias("deaths"),
-        parse_decimal("recovered").alias("recovered"),
+    extra = [F.col(c) if isinstance(c, str) else c for c in keep]
+    trimmed = rows.select(
+        clean_text("country_region").alias("_c0"), clean_text("province_state").alias("_p0"),
+        *[trim_unicode(c).alias(f"_t_{c}") for c in (*COUNT_FIELDS, "lat", "lon")],
         date_from_file_name("source_file").alias("ds"),
-        parse_decimal("lat").alias("lat"),
-        parse_decimal("lon").alias("lon"),
-        *keep,
+        *extra,
     )
+    kept = [c for c in trimmed.columns if not c.startswith("_") and c != "ds"]
+    named = trimmed.select("*", canonical_country(F.col("_c0"), rules).alias("country"))
+    out = named.select(
+        "country",
+        canonical_province(F.col("_p0"), F.col("country"), rules).alias("province"),
+        *[_decimal(f"_t_{c}").alias(c) for c in COUNT_FIELDS],
+        "ds",
+        _decimal("_t_lat").alias("lat"),
+        _decimal("_t_lon").alias("lon"),
+        *kept,
+    )
+    return out
+
+
+def _decimal(trimmed: str):
+    return decimal_of_trimmed(F.col(trimmed))
 
 
 def canonical_observations(spark: SparkSession, root: str) -> DataFrame:
