@@ -33,7 +33,10 @@ def test_report_rollups_use_no_python_and_no_unpartitioned_window(spark, odd_dir
 
 def test_one_scan_per_report_layout(spark, odd_dir):
     # One scan of the rows and one of (file, fetch) for the newest-fetch table, per layout.
-    scans = [line for line in _plan(rollups.place_daily_totals(spark, odd_dir), "simple").splitlines()
-             if "FileScan parquet" in line]
+    # Checked on the executed plan, where the newest-fetch exchange is reused.
+    df = rollups.place_daily_totals(spark, odd_dir)
+    df.collect()
+    final = _plan(df, "simple").split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan parquet" in line and "Reused" not in line]
     assert sum("legacy_reports.parquet" in line for line in scans) <= 2
     assert sum("current_reports.parquet" in line for line in scans) <= 2
