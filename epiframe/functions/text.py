@@ -46,11 +46,10 @@ def clean_text(c: Column | str) -> Column:
 def decimal_of_trimmed(t: Column) -> Column:
     """Read already trimmed text as a double when it is a plain decimal number, else null.
 
-    Digits-only text (the common case) skips the regex; a cast alone would
-    also accept forms such as ``Infinity`` or ``1d``.
+    The pattern check comes first because a cast alone would also accept
+    forms such as ``Infinity``, ``1d`` or ``.5``.
     """
-    digits_only = (F.length(t) > 0) & (F.length(F.translate(t, "0123456789", "")) == 0)
-    return F.when(digits_only, t.try_cast("double")).when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def parse_decimal(c: Column | str) -> Column:
