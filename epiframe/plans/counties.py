@@ -8,7 +8,7 @@ at run time when it is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.measures import rate_per_capita
@@ -94,6 +94,51 @@ def state_totals_from_counties(spark: SparkSession, root: str) -> DataFrame:
     return state_totals_of(read_table(spark, root, "county_series"))
 
 
+def county_day_series(series: DataFrame) -> DataFrame:
+    """One row per state, county and date.
+
+    Repeated reports of a county-day collapse to the largest count: exact
+    repeats are equal, and of two differing cumulative counts the larger is
+    the more complete report.  The partial aggregate runs map-side, so a
+    state holding a large share of the rows still shuffles one row per
+    county-day and map task.
+    """
+    return series.groupBy("state", "county", "date").agg(F.max("cases").alias("cases"), F.max("deaths").alias("deaths"))
+
+
+def county_daily_new_cases(spark: SparkSession, root: str) -> DataFrame:
+    """New cases and deaths per county and day from the cumulative county series.
+
+    Each county (state and county name, since names repeat across states) is
+    ordered by date, so rows that arrived out of order are placed by their
+    date.  A day's new count is its total minus the previous reported day's;
+    the first day keeps its total and dips stay negative.  The window holds
+    one county's days only.
+    """
+    daily = county_day_series(read_table(spark, root, "county_series"))
+    w = Window.partitionBy("state", "county").orderBy("date")
+    first = F.row_number().over(w) == 1
+
+    def new(c: str):
+        return F.when(first, F.col(c)).otherwise(F.col(c) - F.lag(c).over(w))
+
+    return daily.select("state", "county", "date", "cases", new("cases").alias("new_cases"),
+                        "deaths", new("deaths").alias("new_deaths"))
+
+
+def state_first_crossings_from_counties(spark: SparkSession, root: str, threshold: float = 100.0) -> DataFrame:
+    """First day each state's county series summed to at least 100 cases, and that day's total.
+
+    Built on the one-row-per-county-day series, so a repeated county report
+    does not bring a state's crossing forward; compare with the report-side
+    ``state_first_crossings``.
+    """
+    daily = county_day_series(read_table(spark, root, "county_series"))
+    totals = daily.groupBy("state", "date").agg(F.sum("cases").alias("cases"))
+    return (totals.where(F.col("cases") >= threshold).groupBy("state")
+            .agg(F.min("date").alias("first_date"), F.min_by("cases", "date").alias("cases")))
+
+
 def state_daily_rates(spark: SparkSession, root: str) -> DataFrame:
     """Cases per thousand for every state and day, populations summed from the county pages."""
     pops = (population_table(spark, root).groupBy("state").agg(F.sum("pop").alias("pop"))
@@ -264,3 +309,18 @@ FROM report r FULL OUTER JOIN county c ON r.state = c.state AND r.ds = c.ds"""
 
 
 SOURCE_RECONCILIATION_SQL = _source_reconciliation_sql()
+
+COUNTY_DAY_SERIES_CTE = """
+county_days AS (
+  SELECT state, county, date, max(cases) AS cases, max(deaths) AS deaths FROM county_series GROUP BY state, county, date
+)"""
+COUNTY_DAILY_NEW_CASES_SQL = "WITH " + COUNTY_DAY_SERIES_CTE + """
+SELECT state, county, date, cases,
+       CASE WHEN row_number() OVER w = 1 THEN cases ELSE cases - lag(cases) OVER w END AS new_cases,
+       deaths,
+       CASE WHEN row_number() OVER w = 1 THEN deaths ELSE deaths - lag(deaths) OVER w END AS new_deaths
+FROM county_days
+WINDOW w AS (PARTITION BY state, county ORDER BY date)"""
+STATE_FIRST_CROSSINGS_FROM_COUNTIES_SQL = "WITH " + COUNTY_DAY_SERIES_CTE + """,
+state_days AS (SELECT state, date, CAST(SUM(cases) AS BIGINT) AS cases FROM county_days GROUP BY state, date)
+SELECT state, min(date) AS first_date, arg_min(cases, date) AS cases FROM state_days WHERE cases >= 100 GROUP BY state"""
