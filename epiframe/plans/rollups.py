@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregate import case_totals, key_totals, sum_strict
-from ..session import new_table_path
+from ..session import new_table_path, remove_staging, stage
 from ..sources.reports import CANONICAL_COLUMNS, canonical_observations, sort_canonical
 from .sql_common import with_totals
 
@@ -24,8 +24,14 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_canonical(obs: DataFrame, path: str) -> DataFrame:
-    """Write observations sorted by country, province and day; return the written rows."""
-    sort_canonical(obs.select(*CANONICAL_COLUMNS)).write.mode("errorifexists").parquet(path)
+    """Write observations sorted by country, province and day; return the written rows.
+
+    The cleaned rows are staged once, so the sort's sampling pass and its
+    shuffle both read typed columns instead of cleaning the raw text twice.
+    """
+    staged, staging = stage(obs.select(*CANONICAL_COLUMNS), "canonical_observations")
+    sort_canonical(staged).write.mode("errorifexists").parquet(path)
+    remove_staging(obs.sparkSession, staging)
     return obs.sparkSession.read.parquet(path)
 
 

@@ -57,3 +57,23 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
+
+
+def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once to a fresh staging folder and return the staged rows and the folder.
+
+    A global sort samples its input before it shuffles.  Sorting a staged copy
+    makes that sampling pass a columnar scan of the sort keys instead of a
+    second run of everything upstream, and an executor lost during the sort
+    is recomputed from the staged files rather than from the raw input.
+    """
+    path = f"{output_root(df.sparkSession)}/_staging/{name}/{run_token()}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``stage`` wrote in this run, once its readers are done."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
