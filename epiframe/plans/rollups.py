@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.aggregate import case_totals, key_totals, sum_strict
+from ..functions.measures import active_cases
+from ..operators.aggregate import MEASURES, case_totals, key_totals, sum_skip_null_expr, sum_strict, sum_strict_expr
 from ..session import new_table_path, remove_staging, stage
 from ..sources.reports import CANONICAL_COLUMNS, canonical_observations, sort_canonical
 from .sql_common import with_totals
@@ -58,6 +59,19 @@ def strict_totals(obs: DataFrame) -> DataFrame:
     return sum_strict(obs, ["country", "ds"], "confirmed")
 
 
+def country_rollup(obs: DataFrame) -> DataFrame:
+    """Country-day totals with both kinds of sum in one pass.
+
+    ``confirmed``, ``deaths`` and ``recovered`` skip missing values (as in
+    ``country_totals``) and ``strict_confirmed`` is missing as soon as one
+    input is (as in ``strict_totals``), so a job that ranks on one and plots
+    the other reads the observations once.
+    """
+    out = obs.groupBy("country", "ds").agg(*[sum_skip_null_expr(c).alias(c) for c in MEASURES],
+                                           sum_strict_expr("confirmed").alias("strict_confirmed"))
+    return out.withColumn("active", active_cases("confirmed", "deaths", "recovered"))
+
+
 def us_place_totals(obs: DataFrame) -> DataFrame:
     return place_totals(obs.where(F.col("country") == US))
 

@@ -15,9 +15,9 @@ from ..operators.chart_data import pack_series, stack_bands
 from ..operators.joins import keep_members
 from ..operators.reshape import unpivot_metrics
 from ..operators.windows import series_ordinal
-from ..session import new_table_path
+from ..session import new_table_path, remove_staging, stage
 from .rankings import THRESHOLD, top_leader_rows_of, top_peak_rows_of
-from .rollups import country_totals, observations, strict_totals, us_place_totals
+from .rollups import country_rollup, country_totals, observations, strict_totals, us_place_totals
 from .sql_common import with_totals
 
 
@@ -34,39 +34,65 @@ def top_country_members(obs: DataFrame, n: int = 10) -> DataFrame:
     return F.broadcast(top_peak_rows_of(strict_totals(obs), n).select("country").distinct())
 
 
-def aligned_top_countries(obs: DataFrame, n: int = 10, threshold: float = THRESHOLD) -> DataFrame:
+def aligned_top_of(rollup: DataFrame, n: int = 10, threshold: float = THRESHOLD) -> DataFrame:
     """Top countries' series from their crossing day, clipped to the anchor country's length.
 
-    The anchor is the top country that crossed last (ties by name); its
-    series length is the horizon for every country.
+    ``rollup`` is ``country_rollup`` output: the top list ranks strict sums,
+    the series use the sums that skip missing values.  The anchor is the top
+    country that crossed last (ties by name); its series length is the
+    horizon for every country.
     """
-    daily = keep_members(country_totals(obs), top_country_members(obs, n), "country")
+    strict = rollup.select("country", "ds", F.col("strict_confirmed").alias("confirmed"))
+    members = F.broadcast(top_peak_rows_of(strict, n).select("country").distinct())
+    daily = keep_members(rollup.drop("strict_confirmed"), members, "country")
     aligned = align_at_crossing(daily, "country", threshold).select("country", "ds", "confirmed", "first_ds", "rn")
     spans = aligned.groupBy("country").agg(F.max("first_ds").alias("first_ds"), F.max("rn").alias("horizon"))
     anchor = spans.orderBy(F.desc("first_ds"), F.asc_nulls_last("country")).limit(1).select("horizon")
     return aligned.where(F.col("rn") <= anchor.scalar())
 
 
+def aligned_top_countries(obs: DataFrame, n: int = 10, threshold: float = THRESHOLD) -> DataFrame:
+    """``aligned_top_of`` over the observations."""
+    return aligned_top_of(country_rollup(obs), n, threshold)
+
+
 def country_trajectories(spark: SparkSession, root: str, n: int = 10, threshold: float = THRESHOLD) -> DataFrame:
-    """Publish the aligned, clipped series of the top countries and return them."""
+    """Publish the aligned, clipped series of the top countries and return them.
+
+    The top list, the series and the anchor horizon all read the country-day
+    rollup, which is staged once (one row per country and day) so the report
+    rows are scanned and cleaned a single time.
+    """
     path = new_table_path(spark, "country_trajectories")
-    aligned_top_countries(observations(spark, root), n, threshold).write.parquet(path)
+    rollup, staging = stage(country_rollup(observations(spark, root)), "country_rollup")
+    aligned_top_of(rollup, n, threshold).write.parquet(path)
+    remove_staging(spark, staging)
     return spark.read.parquet(path)
 
 
-def aligned_states(obs: DataFrame, n: int = 7, threshold: float = THRESHOLD) -> DataFrame:
-    """Leading United States provinces aligned at their crossing day, no horizon clip."""
-    us = us_place_totals(obs)
+def aligned_states_of(us: DataFrame, n: int = 7, threshold: float = THRESHOLD) -> DataFrame:
+    """Leading provinces of United States place-day totals aligned at their crossing day, no horizon clip."""
     members = F.broadcast(top_leader_rows_of(us, n).select("province").distinct())
     daily = keep_members(us, members, "province")
     aligned = align_at_crossing(daily, "province", threshold, "min_ds")
     return aligned.select("ds", "province", "confirmed", "deaths", "recovered", "active", "min_ds", "rn")
 
 
+def aligned_states(obs: DataFrame, n: int = 7, threshold: float = THRESHOLD) -> DataFrame:
+    """Leading United States provinces aligned at their crossing day, no horizon clip."""
+    return aligned_states_of(us_place_totals(obs), n, threshold)
+
+
 def state_trajectories(spark: SparkSession, root: str, n: int = 7, threshold: float = THRESHOLD) -> DataFrame:
-    """Publish the aligned series of the leading United States provinces and return them."""
+    """Publish the aligned series of the leading United States provinces and return them.
+
+    The leaders and the series both read the province-day rollup, staged
+    once so the report rows are cleaned a single time.
+    """
     path = new_table_path(spark, "state_trajectories")
-    aligned_states(observations(spark, root), n, threshold).write.parquet(path)
+    us, staging = stage(us_place_totals(observations(spark, root)), "us_place_totals")
+    aligned_states_of(us, n, threshold).write.parquet(path)
+    remove_staging(spark, staging)
     return spark.read.parquet(path)
 
 
