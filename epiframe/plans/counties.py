@@ -149,15 +149,23 @@ def state_daily_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """United States state totals from the daily reports against those from the county series."""
-    report = (us_place_totals(observations(spark, root)).where(F.col("province").isNotNull())
+    """United States state totals from the daily reports against those from the county series.
+
+    Report rows without a province are dropped after the join (a null state
+    never matches there).  Filtering them before the rollup would let Catalyst
+    push the test through the cleaning projections and inline the province
+    rules, each carrying the country rules, into a per-row scan filter.
+    """
+    report = (us_place_totals(observations(spark, root))
               .select(F.col("province").alias("state"), "ds", F.col("confirmed").alias("report_confirmed")))
     county = (state_totals_of(read_table(spark, root, "county_series"))
               .select("state", F.col("date").alias("ds"), F.col("cases").cast("double").alias("county_cases")))
     both = report.join(county, ["state", "ds"], "full_outer")
+    unnamed_report = F.col("state").isNull() & F.col("report_confirmed").isNotNull()
     diff = F.col("report_confirmed") - F.col("county_cases")
-    return both.select("state", "ds", "report_confirmed", "county_cases", diff.alias("diff"),
-                       F.try_divide(diff, F.when(F.col("county_cases") != 0, F.col("county_cases"))).alias("rel_diff"))
+    return both.where(~unnamed_report).select(
+        "state", "ds", "report_confirmed", "county_cases", diff.alias("diff"),
+        F.try_divide(diff, F.when(F.col("county_cases") != 0, F.col("county_cases"))).alias("rel_diff"))
 
 
 def top_county_rates(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
