@@ -115,8 +115,12 @@ def aligned_series_all(spark: SparkSession, root: str, threshold: float = THRESH
 
 
 def packed_country_series(spark: SparkSession, root: str) -> DataFrame:
-    """One ordered list of (rn, confirmed) points per top country, for line charts."""
-    packed = pack_series(aligned_top_countries(observations(spark, root)), "country", "rn", "confirmed")
+    """One ordered list of (rn, confirmed) points per top country, for line charts.
+
+    Packs the published trajectories table, so the reports are cleaned once
+    and the charts read exactly the rows that were published.
+    """
+    packed = pack_series(country_trajectories(spark, root), "country", "rn", "confirmed")
     return packed.select("country", "points",
                          F.size("points").cast("bigint").alias("n_points"),
                          F.element_at("points", -1)["confirmed"].alias("last_confirmed"))
