@@ -2,9 +2,10 @@
 
 These run after a rollup to one row per place and day, so a window partition
 holds one place's series: at most one row per calendar day of reporting,
-however many raw rows the place had.  Extremes per group are computed as a
-grouped aggregate joined back on the key, which pre-aggregates map-side and
-never buffers a whole hot group in one task.
+however many raw rows the place had (or, partitioned by day, one row per
+place).  Extremes per group are a window aggregate compared with each row:
+one shuffle of the rollup, no join back to itself, and window buffers spill
+to disk if a group is unexpectedly large.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import null_safe_join
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -23,10 +23,8 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 
 def extreme_rows(df: DataFrame, key: str | Sequence[str], col: str, fn=F.max) -> DataFrame:
     """Rows whose ``col`` equals the group's extreme; ties stay, nulls never qualify."""
-    keys = _keys(key)
-    best = df.groupBy(*keys).agg(fn(col).alias("_best")).where(F.col("_best").isNotNull())
-    joined = null_safe_join(df, best, keys, "inner")
-    return joined.where(F.col(col) == F.col("_best")).drop("_best")
+    best = fn(col).over(Window.partitionBy(*_keys(key)))
+    return df.withColumn("_best", best).where(F.col(col) == F.col("_best")).drop("_best")
 
 
 def peak_rows(df: DataFrame, key: str | Sequence[str], col: str = "confirmed") -> DataFrame:
