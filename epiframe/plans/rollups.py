@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.measures import active_cases
 from ..operators.aggregate import MEASURES, case_totals, key_totals, sum_skip_null_expr, sum_strict, sum_strict_expr
-from ..session import new_table_path, remove_staging, stage
+from ..session import new_table_path, staged
 from ..sources.reports import CANONICAL_COLUMNS, canonical_observations, sort_canonical
 from .sql_common import with_totals
 
@@ -30,9 +30,8 @@ def publish_canonical(obs: DataFrame, path: str) -> DataFrame:
     The cleaned rows are staged once, so the sort's sampling pass and its
     shuffle both read typed columns instead of cleaning the raw text twice.
     """
-    staged, staging = stage(obs.select(*CANONICAL_COLUMNS), "canonical_observations")
-    sort_canonical(staged).write.mode("errorifexists").parquet(path)
-    remove_staging(obs.sparkSession, staging)
+    with staged(obs.select(*CANONICAL_COLUMNS), "canonical_observations") as rows:
+        sort_canonical(rows).write.mode("errorifexists").parquet(path)
     return obs.sparkSession.read.parquet(path)
 
 

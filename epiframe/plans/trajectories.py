@@ -15,7 +15,7 @@ from ..operators.chart_data import pack_series, stack_bands
 from ..operators.joins import keep_members
 from ..operators.reshape import unpivot_metrics
 from ..operators.windows import series_ordinal
-from ..session import new_table_path, remove_staging, stage
+from ..session import new_table_path, staged
 from .rankings import THRESHOLD, top_leader_rows_of, top_peak_rows_of
 from .rollups import country_rollup, country_totals, observations, strict_totals, us_place_totals
 from .sql_common import with_totals
@@ -64,9 +64,8 @@ def country_trajectories(spark: SparkSession, root: str, n: int = 10, threshold:
     rows are scanned and cleaned a single time.
     """
     path = new_table_path(spark, "country_trajectories")
-    rollup, staging = stage(country_rollup(observations(spark, root)), "country_rollup")
-    aligned_top_of(rollup, n, threshold).write.parquet(path)
-    remove_staging(spark, staging)
+    with staged(country_rollup(observations(spark, root)), "country_rollup") as rollup:
+        aligned_top_of(rollup, n, threshold).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -90,9 +89,8 @@ def state_trajectories(spark: SparkSession, root: str, n: int = 7, threshold: fl
     once so the report rows are cleaned a single time.
     """
     path = new_table_path(spark, "state_trajectories")
-    us, staging = stage(us_place_totals(observations(spark, root)), "us_place_totals")
-    aligned_states_of(us, n, threshold).write.parquet(path)
-    remove_staging(spark, staging)
+    with staged(us_place_totals(observations(spark, root)), "us_place_totals") as us:
+        aligned_states_of(us, n, threshold).write.parquet(path)
     return spark.read.parquet(path)
 
 

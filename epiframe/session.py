@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,21 +61,28 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return F.broadcast(small) if n <= max_rows else small
 
 
-def stage(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """Write ``df`` once to a fresh staging folder and return the staged rows and the folder.
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Write ``df`` once to a fresh staging folder and yield the staged rows.
 
-    A global sort samples its input before it shuffles.  Sorting a staged copy
-    makes that sampling pass a columnar scan of the sort keys instead of a
-    second run of everything upstream, and an executor lost during the sort
-    is recomputed from the staged files rather than from the raw input.
+    For a job that reads one intermediate result in several branches or
+    sorts it globally (a sort samples its input before it shuffles): the
+    branches and the sampling pass scan the staged columns instead of
+    re-running everything upstream, and an executor lost later recomputes
+    from the staged files rather than from the raw input.  The folder, made
+    here in this run, is deleted when the block ends, so the block must
+    finish every read of the staged rows (write its result) before leaving.
     """
-    path = f"{output_root(df.sparkSession)}/_staging/{name}/{run_token()}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path), path
+    spark = df.sparkSession
+    path = f"{output_root(spark)}/_staging/{name}/{run_token()}"
+    try:
+        df.write.mode("errorifexists").parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        _delete_own_folder(spark, path)
 
 
-def remove_staging(spark: SparkSession, path: str) -> None:
-    """Delete a folder that ``stage`` wrote in this run, once its readers are done."""
+def _delete_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
