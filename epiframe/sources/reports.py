@@ -27,6 +27,8 @@ CANONICAL_SCHEMA = (
     "ds date, lat double, lon double"
 )
 COUNT_FIELDS = ["confirmed", "deaths", "recovered"]
+# Report day of a row's file when already known (added by ``latest_fetch``).
+REPORT_DAY = "report_day"
 
 # Raw columns shared by both layouts after renaming.
 RAW_COLUMNS = [
@@ -74,10 +76,17 @@ def latest_fetches(rows: DataFrame) -> DataFrame:
 
 
 def latest_fetch(rows: DataFrame) -> DataFrame:
-    """Keep only the rows of each file's newest fetch; earlier copies are replaced whole."""
-    latest = bounded_broadcast(latest_fetches(rows), MAX_FILES_BROADCAST)
+    """Keep only the rows of each file's newest fetch; earlier copies are replaced whole.
+
+    The one-row-per-file table also carries the file's report day
+    (``REPORT_DAY``), parsed from the file name once per file rather than once
+    per row.  It has one row per file, so the inner join keeps each raw row at
+    most once, exactly like a semi-join.
+    """
+    per_file = latest_fetches(rows).withColumn(REPORT_DAY, date_from_file_name("source_file"))
+    latest = bounded_broadcast(per_file, MAX_FILES_BROADCAST)
     cond = [rows["source_file"] == latest["source_file"], rows["fetched_at"] == latest["latest_fetched_at"]]
-    return rows.join(latest, cond, "left_semi")
+    return rows.join(latest, cond, "inner").drop(latest["source_file"]).drop("latest_fetched_at")
 
 
 def rules_for(spark: SparkSession, root: str | None) -> tuple[NameRule, ...]:
@@ -98,10 +107,11 @@ def clean_reports(rows: DataFrame, rules: tuple[NameRule, ...] = DEFAULT_RULES,
     through (used by audits and the streaming sinks).
     """
     extra = [F.col(c) if isinstance(c, str) else c for c in keep]
+    day = F.col(REPORT_DAY) if REPORT_DAY in rows.columns else date_from_file_name("source_file")
     trimmed = rows.select(
         clean_text("country_region").alias("_c0"), clean_text("province_state").alias("_p0"),
         *[trim_unicode(c).alias(f"_t_{c}") for c in (*COUNT_FIELDS, "lat", "lon")],
-        date_from_file_name("source_file").alias("ds"),
+        day.alias("ds"),
         *extra,
     )
     kept = [c for c in trimmed.columns if not c.startswith("_") and c != "ds"]
