@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm import exact_dedup, mixing, substring_dedup, tokens
-from epiframe.llm.tables import from_key
+from epiframe.llm import exact_dedup, mixing, quality, substring_dedup, tokens, warc
+from epiframe.llm.tables import from_key, written
+from epiframe.session import checkpoint_root, run_token
 from epiframe.sources.tables import read_table
 
+#: Documents with a smaller chance of the best grade are rejected.
+LEAST_P_TOP = 0.4
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that belong to a 20-word passage standing earlier, and what is left."""
@@ -38,3 +42,36 @@ def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for a mixture of sources in which none is repeated more than twice."""
     return mixing.draw(read_table(spark, data_dir, "documents"), max_repeats=2.0)
+
+
+def rated_documents(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
+    """``doc_id, text, grade`` of labelled documents: 0 toxic, 1 of low quality, 2 good."""
+    labels = (read_table(spark, data_dir, "labels").where("quality is not null or toxic is not null")
+              .select("doc_id", F.when(F.col("toxic") == 1, 0).otherwise(F.coalesce("quality", F.lit(0)) + 1).alias("grade"))
+              .orderBy(F.xxhash64("doc_id")).limit(quality.MAX_SAMPLE))
+    # Two numbers for each of at most MAX_SAMPLE documents.
+    return docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade and chance of the best grade for every document, learned from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit(rated_documents(spark, data_dir, docs))
+    return quality.grade(docs, model).withColumn("accepted", F.col("p_top") >= LEAST_P_TOP)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and describe each page's record and full payload."""
+    path = f"{checkpoint_root(spark)}/corpus-archives/{run_token()}"
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    records = written(warc.read_archives(spark, path).select(
+        "record_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        warc.base32_sha1(F.col("payload")).alias("payload_digest")), "archive-records")
+    page = F.expr("try_cast(split(record_id, ':')[2] as long)")
+    responses = records.where("record_type = 'response'")
+    found = responses.select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
+    revisits = (records.where("record_type = 'revisit'").select("record_id", "record_type", "refers_to")
+                .join(found, "refers_to"))
+    return responses.unionByName(revisits).select(
+        page.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.expr("try_cast(split(refers_to, ':')[2] as long)").alias("refers_to"))
