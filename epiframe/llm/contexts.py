@@ -26,6 +26,14 @@ CONTEXT_SCHEMA = "key long, fp long, doc long, start int, n int, known boolean"
 BLOCK = 2_000_000
 
 
+def runs(at: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of neighbouring windows ``at`` with one anchor; -1 is no anchor."""
+    new = np.ones(len(at), dtype=bool)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (anchor[1:] < 0) | (at[1:] != at[:-1] + 1)
+    first = np.flatnonzero(new)
+    return first, np.append(first[1:], len(at))[:len(first)] - 1
+
+
 def settle(parts: list[tuple[np.ndarray, ...]], keep_first: bool) -> pa.RecordBatch:
     """Settle what one task can tell alone from ``(key, fp, doc, start, n)`` arrays.
 
@@ -81,6 +89,10 @@ def marked(contexts: DataFrame, keep_first: bool) -> DataFrame:
     else:
         rows = (rows.withColumn("following", F.lead("doc").over(same))
                 .withColumn("repeated", F.col("known") | (F.col("nth") > 1) | F.col("following").isNotNull()))
-    return (rows.withColumn("open", (F.col("nth") == 1) & (F.min("fp").over(anchor) != F.max("fp").over(anchor)))
+    opened = (F.col("nth") == 1) & (F.min("fp").over(anchor) != F.max("fp").over(anchor))
+    if not keep_first:
+        # Where all contexts of an anchor repeat, no window is left to find.
+        opened &= ~F.min("repeated").over(anchor)
+    return (rows.withColumn("open", opened)
             .where("repeated or open")
             .select("doc", "start", "n", "key", "repeated", "open"))

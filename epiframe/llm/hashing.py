@@ -54,6 +54,11 @@ class RangeHash:
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._up[start] + (end - start).astype(U64))
 
+    def every(self, length: int) -> np.ndarray:
+        """Hashes of all ranges of one length, in order."""
+        n = len(self._sums) - length
+        return mix((self._sums[length:] - self._sums[:n]) * self._up[:n] + U64(length))
+
 
 def byte_hash(data: np.ndarray, seed: int = 0) -> RangeHash:
     return RangeHash(_BYTES[seed][data], seed)

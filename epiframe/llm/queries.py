@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm import exact_dedup, mixing, quality, substring_dedup, tokens, warc
+from epiframe.llm import (
+    exact_dedup, line_dedup, mixing, near_dedup, quality, substring_dedup, suffix_dedup, tokens, vector_dedup, warc,
+)
 from epiframe.llm.tables import from_key, written
 from epiframe.session import checkpoint_root, run_token
 from epiframe.sources.tables import read_table
@@ -75,3 +77,28 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.unionByName(revisits).select(
         page.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.expr("try_cast(split(refers_to, ':')[2] as long)").alias("refers_to"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, named by its smallest id."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents")).select(
+        from_key("doc").alias("doc_id"), from_key("class_doc").alias("class_id"), (F.col("doc") == F.col("class_doc")).alias("kept"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document in blocks that stand earlier, and what is left of the text."""
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def close_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links of cosine 0.93 or more within its label, and the group they form."""
+    return vector_dedup.linked_vectors(read_table(spark, data_dir, "embeddings"), least=0.93).select(
+        from_key("vec").alias("vec_id"), "n_links", from_key("component").alias("component_id"),
+        (F.col("vec") == F.col("component")).alias("kept"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that belong to a 400-byte string standing elsewhere too, and what is left."""
+    cleaned = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"), window=400)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

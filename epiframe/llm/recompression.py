@@ -73,16 +73,15 @@ def anchors(names: np.ndarray, lo: np.ndarray, hi: np.ndarray, n_words: int, win
     smallest scrambled name, the leftmost of equals.  Equal windows therefore
     choose the same symbol at the same offset.
     """
-    if len(names) >= 1 << 24:
-        raise ValueError("too many symbols in one slice")
+    bits = max(24, len(names).bit_length())
     best = np.full(n_words + 1, ~U64(0), dtype=U64)
     usable = np.flatnonzero((hi - lo <= window) & (lo >= 0) & (hi < FAR))
-    rank = (mix(names[usable] ^ U64(0x5851F42D4C957F2D)) >> U64(24) << U64(24)) | usable.astype(U64)
+    rank = (mix(names[usable] ^ U64(0x5851F42D4C957F2D)) >> U64(bits) << U64(bits)) | usable.astype(U64)
     lo, hi = lo[usable], hi[usable]
     for back in range(window):
         at = lo - back
         fits = (at >= 0) & (at + window >= hi)
         np.minimum.at(best, at[fits], rank[fits])
-    found = (best & U64((1 << 24) - 1)).astype(np.int64)
+    found = (best & U64((1 << bits) - 1)).astype(np.int64)
     found[best == ~U64(0)] = -1
     return found[:n_words]

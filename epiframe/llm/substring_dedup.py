@@ -39,10 +39,7 @@ def _contexts(window: int):
                 if not len(at):
                     continue
                 own = anchor[at]
-                new = np.ones(len(at), dtype=bool)
-                new[1:] = (own[1:] != own[:-1]) | (own[1:] < 0) | (at[1:] != at[:-1] + 1)
-                i = np.flatnonzero(new)
-                j = np.append(i[1:], len(at)) - 1
+                i, j = contexts.runs(at, own)
                 fp = RangeHash(words, 1)(at[i], at[j] + window)
                 key = np.where(own[i] >= 0, names[own[i]], fp)
                 doc = np.searchsorted(first, at[i], "right") - 1
