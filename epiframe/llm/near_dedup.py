@@ -141,10 +141,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .select("doc", F.explode(F.array("low", "high")).alias("end")).where("doc != end")
              .select(F.least("doc", "end").alias("a"), F.greatest("doc", "end").alias("b")).distinct())
     pairs = written(pairs, "near-pairs")
-    # An id that is repeated with another text is compared by each of its texts.
-    met = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "doc", "left_semi")
-    links = (pairs.join(met.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
-             .join(met.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
+    # An id that is repeated with another text is compared by each of its texts.  Merge joins let
+    # Spark split the pairs of a document with very many partners, and both joins read one shuffle of the texts.
+    links = (pairs.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
+             .join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
              .select("a", "b", "text_a", "text_b").mapInArrow(_verified(words, least), "a long, b long"))
     grouped = components(links.unionByName(copies.select(F.col("doc").alias("a"), F.col("first").alias("b"))))
     return (signed.select("doc").distinct().join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
