@@ -82,13 +82,14 @@ def marked(contexts: DataFrame, keep_first: bool) -> DataFrame:
     """
     same = Window.partitionBy("key", "fp").orderBy("doc", "start")
     anchor = Window.partitionBy("key")
+    # A repeated row of the input has the very same places, which count once.
     rows = (contexts.repartition("key")
-            .withColumn("nth", F.row_number().over(same)))
+            .withColumn("nth", F.dense_rank().over(same)))
     if keep_first:
         rows = rows.withColumn("repeated", F.col("known") | (F.col("nth") > 1))
     else:
-        rows = (rows.withColumn("following", F.lead("doc").over(same))
-                .withColumn("repeated", F.col("known") | (F.col("nth") > 1) | F.col("following").isNotNull()))
+        last = F.max("nth").over(Window.partitionBy("key", "fp"))
+        rows = rows.withColumn("repeated", F.col("known") | (last > 1))
     opened = (F.col("nth") == 1) & (F.min("fp").over(anchor) != F.max("fp").over(anchor))
     if not keep_first:
         # Where all contexts of an anchor repeat, no window is left to find.

@@ -25,6 +25,10 @@ WORDS = 5
 SIMILARITY = 0.8
 #: A pair of similarity 0.8 shares no band with a probability of 3 in a million.
 BANDS, ROWS = 24, 4
+#: Standard errors by which a pair's share of equal components may fall short of the threshold.
+CONFIDENCE = 4.5
+#: Documents on each side of one comparison of signatures, and partners to try first for each.
+BLOCK, NEAREST = 2048, 3
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, ...]:
@@ -100,7 +104,9 @@ def _signed(words: int):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(row, n), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), pa.array(some),
                     pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel()),
-                ], names=["doc", "one", "two", "some", "keys"])
+                    # One byte of each component is enough to estimate how many agree.
+                    pa.array([x.tobytes() for x in (signature.reshape(n, -1) >> U64(56)).astype(np.uint8)], pa.binary()),
+                ], names=["doc", "one", "two", "some", "keys", "code"])
     return run
 
 
@@ -118,6 +124,45 @@ def _verified(words: int, least: float):
     return run
 
 
+def _alike(least: float, nearest: int | None):
+    """Pairs of one band's bucket that are in different groups so far and may reach ``least`` by their signatures."""
+    size = BANDS * ROWS
+    enough = size * least - CONFIDENCE * (size * least * (1 - least)) ** 0.5
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        part, other = key[2].as_py(), key[3].as_py()
+        doc, group, half = (table[c].to_numpy() for c in ("doc", "group", "half"))
+        code = np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8).reshape(-1, size)
+        left = np.flatnonzero(half == part)
+        right = left if part == other else np.flatnonzero(half == other)
+        found = [np.zeros((2, 0), np.int64)]
+        for at in range(0, len(left), 128):
+            rows = left[at:at + 128]
+            equal = (code[rows, None] == code[None, right]).sum(axis=2, dtype=np.int16)
+            equal[(group[rows, None] == group[None, right]) | (equal < enough)] = 0
+            if nearest and len(right) > nearest:
+                equal[equal < np.partition(equal, -nearest, axis=1)[:, -nearest, None]] = 0
+            i, j = np.nonzero(equal)
+            found.append(np.stack([doc[rows[i]], doc[right[j]]]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return run
+
+
+def _apart(banded: DataFrame, grouped: DataFrame, least: float, nearest: int | None) -> DataFrame:
+    """Pairs ``a, b`` that share a bucket but no group yet and look similar enough to be compared in full."""
+    rows = (banded.join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
+            .withColumn("group", F.coalesce("component", "doc")))
+    # In a bucket of up to three documents, every pair has met an end.
+    mixed = (rows.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("n > 3 and low < high").select("band", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("halves")))
+    return (rows.join(mixed, ["band", "key"]).withColumn("half", F.pmod(F.hash("doc"), "halves"))
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("halves") - 1)))
+            .select("band", "key", F.least("half", "with").alias("part"), F.greatest("half", "with").alias("other"),
+                    "half", "doc", "group", "code")
+            .groupBy("band", "key", "part", "other").applyInArrow(_alike(least, nearest), "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
                     least: float = SIMILARITY) -> DataFrame:
     """``doc, class_doc`` for every different id: the smallest id of its group of near duplicates.
@@ -126,40 +171,54 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``least`` on shingles of ``words`` words.  Documents with equal words are
     grouped first and compared with others once.  Ids are keys (see
     ``tables.id_key``).  Texts without words, null ones included, are alone.
+
+    Each document of a bucket is first compared with the bucket's two ends,
+    which connects most groups at the cost of two pairs per document.  Only
+    buckets that still hold several groups are then searched for every pair
+    that could join two of them, the most similar ones first.
     """
     texts = docs.select(id_key(id_col).alias("doc"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    signed = written(texts.mapInArrow(_signed(words), "doc long, one long, two long, some boolean, keys array<long>"),
+    signed = written(texts.mapInArrow(_signed(words), "doc long, one long, two long, some boolean, keys array<long>, code binary"),
                      "near-signatures")
     same = signed.where("some").groupBy("one", "two").agg(F.min("doc").alias("first"))
     copies = written(signed.where("some").select("doc", "one", "two").join(same, ["one", "two"]).select("doc", "first"),
                      "near-copies")
     firsts = copies.select(F.col("first").alias("doc")).distinct()
-    banded = (signed.where("some").join(firsts, "doc", "left_semi").select("doc", F.posexplode("keys").alias("band", "key")))
-    # Every document of a bucket meets the bucket's two ends, so a bucket of any size gives two pairs per document.
+    banded = (signed.where("some").join(firsts, "doc", "left_semi")
+              .select("doc", "code", F.posexplode("keys").alias("band", "key")))
     ends = (banded.groupBy("band", "key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high"))
-    pairs = (banded.join(ends, ["band", "key"])
-             .select("doc", F.explode(F.array("low", "high")).alias("end")).where("doc != end")
-             .select(F.least("doc", "end").alias("a"), F.greatest("doc", "end").alias("b")).distinct())
-    pairs = written(pairs, "near-pairs")
-    # An id that is repeated with another text is compared by each of its texts.  Merge joins let
-    # Spark split the pairs of a document with very many partners, and both joins read one shuffle of the texts.
-    links = (pairs.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
-             .join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
-             .select("a", "b", "text_a", "text_b").mapInArrow(_verified(words, least), "a long, b long"))
-    grouped = components(links.unionByName(copies.select(F.col("doc").alias("a"), F.col("first").alias("b"))))
+    pairs = written(banded.join(ends, ["band", "key"])
+                    .select("doc", F.explode(F.array("low", "high")).alias("end")).where("doc != end")
+                    .select(F.least("doc", "end").alias("a"), F.greatest("doc", "end").alias("b")).distinct(), "near-pairs")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        # An id that is repeated with another text is compared by each of its texts.  Merge joins let
+        # Spark split the pairs of a document with very many partners, and both joins read one shuffle of the texts.
+        return (pairs.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
+                .join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
+                .select("a", "b", "text_a", "text_b").mapInArrow(_verified(words, least), "a long, b long"))
+
+    grouped = components(linked(pairs).unionByName(copies.select(F.col("doc").alias("a"), F.col("first").alias("b"))))
+    for nearest in (NEAREST, None):
+        more = written(_apart(banded, grouped, least, nearest).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+        if more.isEmpty():
+            continue
+        grouped = components(linked(more).unionByName(grouped.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        pairs = pairs.unionByName(more)
     return (signed.select("doc").distinct().join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
             .select("doc", F.coalesce("component", "doc").alias("class_doc")))
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+    """``docs`` with one document of each group of near duplicates, all columns as they are.
 
-    All columns stay as they are.  Rows that repeat an id are one document,
-    of which one row stays.
+    A document is an id with its text, so rows without an id and different
+    texts under one id are documents of their own; of a fully repeated one, one
+    row stays.  Which document of a group stays is fixed by a hash of both.
     """
-    stays = near_duplicates(docs, id_col, text_col, **options).where("doc = class_doc").select("doc")
-    rows = docs.select(F.struct("*").alias("row"), id_key(id_col).alias("doc"), F.col(f"`{text_col}`").alias("text"))
-    # Rows of one id only; null ids are no id.
-    nth = F.row_number().over(Window.partitionBy("doc").orderBy("text"))
-    return (rows.join(stays.hint("shuffle_hash"), "doc", "left_semi").withColumn("nth", nth)
-            .where("nth = 1").select("row.*"))
+    doc = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
+    classes = near_duplicates(docs.select(doc.alias("doc"), F.col(f"`{text_col}`").alias("text")), "doc", "text", **options)
+    stays = classes.where("doc = class_doc").select("doc")
+    nth = F.row_number().over(Window.partitionBy("doc").orderBy(F.lit(0)))
+    return (docs.select(F.struct("*").alias("row"), doc.alias("doc")).join(stays.hint("shuffle_hash"), "doc", "left_semi")
+            .withColumn("nth", nth).where("nth = 1").select("row.*"))

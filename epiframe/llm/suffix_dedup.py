@@ -175,6 +175,10 @@ def repeated_windows(key: np.ndarray, suffix: list[bytes], before: list[bytes],
 def _sorted(window: int):
     def found(rows: pa.Table) -> pa.RecordBatch:
         key, doc, start = (rows[c].to_numpy() for c in ("key", "doc", "start"))
+        # Rows that repeat an id and its text give the same suffixes, which then stand side by side.
+        new = np.ones(len(key), dtype=bool)
+        new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] != start[:-1])
+        rows, key, doc, start = rows.filter(pa.array(new)), key[new], doc[new], start[new]
         before = rows["before"].to_pylist()
         repeated = repeated_windows(key, rows["suffix"].to_pylist(), before, window)
         edge = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
@@ -242,7 +246,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, id_col: str = "doc
     opened = found.where("open").groupBy("doc").agg(F.collect_list(F.struct("key", "start", "n")).alias("marks"))
     partly = (texts.join(opened.hint("shuffle_hash"), "doc").select("doc", "text", "marks")
               .mapInArrow(_suffixes(window), "key long, suffix binary, before binary, doc long, start int, n int")
-              .repartition("key").sortWithinPartitions("key", "suffix")
+              .repartition("key").sortWithinPartitions("key", "suffix", "doc", "start")
               .mapInArrow(_sorted(window), "doc long, start int, n int"))
     spans = (found.where("repeated").select("doc", "start", "n").unionByName(partly)
              .groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("spans")))
