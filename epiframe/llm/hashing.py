@@ -64,7 +64,7 @@ def byte_hash(data: np.ndarray, seed: int = 0) -> RangeHash:
     return RangeHash(_BYTES[seed][data], seed)
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, end row, bytes, offsets)`` for runs of rows of about ``max_bytes``.
 
     A row is never split, so one longer than the bound comes alone.  Nulls are
