@@ -27,8 +27,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 4
 #: Standard errors by which a pair's share of equal components may fall short of the threshold.
 CONFIDENCE = 4.5
-#: Documents on each side of one comparison of signatures, and partners to try first for each.
-BLOCK, NEAREST = 2048, 3
+#: Documents on each side of one comparison of signatures, and partners tried for each in one pass.
+BLOCK, NEAREST = 2048, 2
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) -> tuple[np.ndarray, ...]:
@@ -124,8 +124,8 @@ def _verified(words: int, least: float):
     return run
 
 
-def _alike(least: float, nearest: int | None):
-    """Pairs of one band's bucket that are in different groups so far and may reach ``least`` by their signatures."""
+def _alike(least: float):
+    """For each document of a bucket its likeliest partners in other groups, if they may reach ``least``."""
     size = BANDS * ROWS
     enough = size * least - CONFIDENCE * (size * least * (1 - least)) ** 0.5
 
@@ -140,27 +140,27 @@ def _alike(least: float, nearest: int | None):
             rows = left[at:at + 128]
             equal = (code[rows, None] == code[None, right]).sum(axis=2, dtype=np.int16)
             equal[(group[rows, None] == group[None, right]) | (equal < enough)] = 0
-            if nearest and len(right) > nearest:
-                equal[equal < np.partition(equal, -nearest, axis=1)[:, -nearest, None]] = 0
-            i, j = np.nonzero(equal)
-            found.append(np.stack([doc[rows[i]], doc[right[j]]]))
+            best = np.argsort(-equal, axis=1, kind="stable")[:, :NEAREST]
+            i, k = np.nonzero(np.take_along_axis(equal, best, axis=1))
+            found.append(np.stack([doc[rows[i]], doc[right[best[i, k]]]]))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
     return run
 
 
-def _apart(banded: DataFrame, grouped: DataFrame, least: float, nearest: int | None) -> DataFrame:
-    """Pairs ``a, b`` that share a bucket but no group yet and look similar enough to be compared in full."""
+def _apart(signed: DataFrame, banded: DataFrame, grouped: DataFrame, least: float) -> DataFrame:
+    """The likeliest pairs ``a, b`` that share a bucket but no group yet."""
     rows = (banded.join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
             .withColumn("group", F.coalesce("component", "doc")))
     # In a bucket of up to three documents, every pair has met an end.
     mixed = (rows.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
              .where("n > 3 and low < high").select("band", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("halves")))
-    return (rows.join(mixed, ["band", "key"]).withColumn("half", F.pmod(F.hash("doc"), "halves"))
+    return (rows.join(mixed, ["band", "key"]).join(signed.select("doc", "code").dropDuplicates(["doc"]), "doc")
+            .withColumn("half", F.pmod(F.hash("doc"), "halves"))
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("halves") - 1)))
             .select("band", "key", F.least("half", "with").alias("part"), F.greatest("half", "with").alias("other"),
                     "half", "doc", "group", "code")
-            .groupBy("band", "key", "part", "other").applyInArrow(_alike(least, nearest), "a long, b long").distinct())
+            .groupBy("band", "key", "part", "other").applyInArrow(_alike(least), "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
@@ -173,9 +173,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``tables.id_key``).  Texts without words, null ones included, are alone.
 
     Each document of a bucket is first compared with the bucket's two ends,
-    which connects most groups at the cost of two pairs per document.  Only
-    buckets that still hold several groups are then searched for every pair
-    that could join two of them, the most similar ones first.
+    which connects most groups at the cost of two pairs per document.  Where a
+    bucket still holds several groups, signatures find each document's likeliest
+    partners in the other ones, pass after pass until none joins two groups.
+    So the pairs grow with the documents and not with the square of a bucket.
     """
     texts = docs.select(id_key(id_col).alias("doc"), F.col(f"`{text_col}`").cast("string").alias("text"))
     signed = written(texts.mapInArrow(_signed(words), "doc long, one long, two long, some boolean, keys array<long>, code binary"),
@@ -185,7 +186,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      "near-copies")
     firsts = copies.select(F.col("first").alias("doc")).distinct()
     banded = (signed.where("some").join(firsts, "doc", "left_semi")
-              .select("doc", "code", F.posexplode("keys").alias("band", "key")))
+              .select("doc", F.posexplode("keys").alias("band", "key")))
     ends = (banded.groupBy("band", "key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high"))
     pairs = written(banded.join(ends, ["band", "key"])
                     .select("doc", F.explode(F.array("low", "high")).alias("end")).where("doc != end")
@@ -199,11 +200,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .select("a", "b", "text_a", "text_b").mapInArrow(_verified(words, least), "a long, b long"))
 
     grouped = components(linked(pairs).unionByName(copies.select(F.col("doc").alias("a"), F.col("first").alias("b"))))
-    for nearest in (NEAREST, None):
-        more = written(_apart(banded, grouped, least, nearest).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
-        if more.isEmpty():
-            continue
-        grouped = components(linked(more).unionByName(grouped.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    while True:
+        more = written(_apart(signed, banded, grouped, least).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+        links = written(linked(more), "near-links")
+        if links.isEmpty():
+            break
+        grouped = components(links.unionByName(grouped.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         pairs = pairs.unionByName(more)
     return (signed.select("doc").distinct().join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
             .select("doc", F.coalesce("component", "doc").alias("class_doc")))
