@@ -1,7 +1,7 @@
 """Ordered, case-sensitive place-name rules compiled into Column expressions.
 
 A rule set is small configuration (one row per spelling fix), so it is read
-once on the driver, checked against a size bound and compiled into a single
+once on the driver and compiled into a single
 ``CASE WHEN`` chain that runs inside whole-stage codegen.  The first matching
 rule in ``rule_id`` order wins; unmatched values and nulls pass through.
 """
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RULES = 2000
 TESTS = ("contains", "equals", "ends_with", "starts_with")
 
 
@@ -57,14 +56,12 @@ DEFAULT_RULES: tuple[NameRule, ...] = (
 )
 
 
-def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> tuple[NameRule, ...]:
+def load_rules(rules: DataFrame) -> tuple[NameRule, ...]:
     """Read a rule table (rule_id, field, test, pattern, canonical, guard_country)."""
     cols = ["rule_id", "field", "test", "pattern", "canonical"]
     if "guard_country" in rules.columns:
         cols.append("guard_country")
-    rows = rules.select(*cols).orderBy("rule_id").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"name rule table has more than {max_rules} rows; it is configuration, not data")
+    rows = rules.select(*cols).orderBy("rule_id").collect()
     out = []
     for r in rows:
         d = r.asDict()

@@ -92,17 +92,16 @@ def days_since_fraction(df: DataFrame, key: Sequence[str], col: str = "confirmed
 
 def pava(y: np.ndarray) -> np.ndarray:
     """Least-squares non-decreasing fit with equal weights (pool adjacent violators)."""
-    means: list[float] = []
+    # Sums of whole counts are exact; each pool is divided once, at the end.
+    sums: list[float] = []
     sizes: list[int] = []
     for v in y.astype(float):
-        means.append(v)
+        sums.append(v)
         sizes.append(1)
-        while len(means) > 1 and means[-2] > means[-1]:
-            n = sizes[-2] + sizes[-1]
-            m = (means[-2] * sizes[-2] + means[-1] * sizes[-1]) / n
-            means[-2:] = [m]
-            sizes[-2:] = [n]
-    return np.repeat(np.array(means), np.array(sizes))
+        while len(sums) > 1 and sums[-2] * sizes[-1] > sums[-1] * sizes[-2]:
+            sums[-2:] = [sums[-2] + sums[-1]]
+            sizes[-2:] = [sizes[-2] + sizes[-1]]
+    return np.repeat(np.array(sums) / np.array(sizes), np.array(sizes))
 
 
 def monotone_fit(df: DataFrame, key: Sequence[str], col: str = "confirmed", order: str = "ds",

@@ -241,7 +241,7 @@ def _population_sql() -> str:
     return "WITH " + _tables_sql().strip() + f""",
 pop_table AS (
   SELECT page_id, min(table_index) AS table_index FROM headed
-  WHERE list_contains(first_texts, 'Rank') AND list_contains(first_texts, 'County') AND list_contains(first_texts, 'Population')
+  WHERE list_contains(headers, 'Rank') AND list_contains(headers, 'County') AND list_contains(headers, 'Population')
   GROUP BY page_id
 ),
 body AS (

@@ -1,4 +1,4 @@
-"""Where jobs keep their outputs and checkpoints, and size-checked broadcasts."""
+"""Where jobs keep their outputs, checkpoints and small lookup tables."""
 
 from __future__ import annotations
 
@@ -8,14 +8,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "epiframe.output.dir"
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, else one in the warehouse."""
     try:
         d = spark.sparkContext.getCheckpointDir()
     except Exception:
@@ -23,10 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it (or epiframe.output.dir) at a folder "
-            "that every executor can reach"
-        )
+        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/epiframe-checkpoints"
     return d.rstrip("/")
 
 
@@ -51,14 +46,27 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{run_token()}"
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``small`` only after checking that it holds at most ``max_rows`` rows.
+def current_table_path(spark: SparkSession, name: str) -> str:
+    """Folder of the newest complete publication of table ``name``, which replaces all earlier ones for readers."""
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = fs_path(f"{output_root(spark)}/{name}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [s.getPath() for s in (fs.listStatus(folder) if fs.exists(folder) else [])]
+    done = [p.toString() for p in runs if fs.exists(fs_path(p, "_SUCCESS"))]
+    if not done:
+        raise FileNotFoundError(f"table {name} was never published under {output_root(spark)}")
+    return max(done)
 
-    Beyond the bound the frame is returned as is and the join falls back to a
-    shuffle join (which AQE may still turn into a broadcast at run time).
+
+def lookup_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a table with few rows per file or key once and return it as read back.
+
+    Spark then knows its size in bytes, and decides by it whether a join
+    broadcasts the table or shuffles it.
     """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    path = f"{output_root(df.sparkSession)}/_lookup/{name}/{run_token()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

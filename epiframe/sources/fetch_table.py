@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import NameRule
 from ..functions.text import date_from_file_name
-from ..session import bounded_broadcast, run_token
+from ..session import run_token
 from .reports import CANONICAL_COLUMNS, CANONICAL_SCHEMA, clean_reports, latest_fetches
 
 DATA_SCHEMA = ("country string, province string, confirmed double, deaths double, recovered double, "
@@ -101,7 +101,7 @@ def merge_fetches(spark: SparkSession, root: str, rows: DataFrame, rules: tuple[
                     F.current_timestamp().alias("applied_at"), F.lit(run).alias("run_id")))
     todo.write.mode("append").parquet(applied_path(root))
     this_run = read_applied(spark, root).where(F.col("run_id") == run)
-    picked = rows.join(bounded_broadcast(this_run.select("source_file", "fetched_at")),
+    picked = rows.join(this_run.select("source_file", "fetched_at"),
                        ["source_file", "fetched_at"], "left_semi")
     # Rebalance so each day's partition gets a few well-sized files; AQE splits
     # a hot day across tasks instead of funnelling it into one.

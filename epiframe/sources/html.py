@@ -20,27 +20,35 @@ ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
 CELL = r"(?is)<t[dh]\b[^>]*>.*?</t[dh]\s*>"
 CELL_INNER = r"(?is)^<t[dh]\b[^>]*>(.*)</t[dh]\s*>$"
 
-# Character entities decoded in cell text, in the order applied (``&amp;`` last
-# so that an escaped entity is not decoded twice); a non-breaking space
-# becomes a plain space.
+# Common character entities, in the order in which they can be replaced one by
+# one (``&amp;`` last so that an escaped entity is not decoded twice).
 ENTITIES = (
     ("&nbsp;", " "), ("&#160;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
     ("&#39;", "'"), ("&apos;", "'"), ("&amp;", "&"),
 )
 
 
+# Words inside a state's name that stay in lower case.
+SMALL_WORDS = ("of", "and", "the")
+
+
 def visible_html(html: Column) -> Column:
     """Page text without scripts, styles and comments."""
     return F.regexp_replace(html, HIDDEN, "")
 
 
+def decoded(text: Column) -> Column:
+    """Named, decimal and hexadecimal character entities as the characters they stand for."""
+    unescape = F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"),
+                         F.replace(text, F.lit("&apos;"), F.lit("'")))
+    return F.when(F.contains(text, F.lit("&")), unescape).otherwise(text)
+
+
 def cell_text(cell: Column) -> Column:
     """Text of one ``<td>``/``<th>`` element: tags removed, entities decoded, trimmed."""
     inner = F.regexp_extract(cell, CELL_INNER, 1)
     text = F.regexp_replace(inner, r"<[^>]*>", "")
-    for entity, char in ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return trim_unicode(text)
+    return trim_unicode(F.replace(decoded(text), F.lit("\u00a0"), F.lit(" ")))
 
 
 def is_header_cell(cell: Column) -> Column:
@@ -88,9 +96,12 @@ def first_path_segment(url: Column) -> Column:
 
 
 def state_from_url(url: Column) -> Column:
-    """State name from the first path segment: hyphens become spaces, words capitalised."""
+    """State name from the first path segment: hyphens become spaces, words but "of", "and", "the" are capitalised."""
     seg = first_path_segment(url)
-    return F.when(seg != "", F.initcap(F.replace(seg, F.lit("-"), F.lit(" "))))
+    name = F.initcap(F.replace(seg, F.lit("-"), F.lit(" ")))
+    for word in SMALL_WORDS:
+        name = F.replace(name, F.lit(f" {word.capitalize()} "), F.lit(f" {word} "))
+    return F.when(seg != "", name)
 
 
 def population_rows(pages: DataFrame, required: tuple[str, ...] = ("Rank", "County", "Population"),
@@ -104,7 +115,7 @@ def population_rows(pages: DataFrame, required: tuple[str, ...] = ("Rank", "Coun
     tables = page_tables(pages, "page_id", "html", keep=("url",))
     has_all = None
     for name in required:
-        c = F.array_contains(F.col("first_texts"), F.lit(name))
+        c = F.array_contains(F.col("headers"), F.lit(name))
         has_all = c if has_all is None else has_all & c
     first_table = (tables.where(has_all)
                    .groupBy("page_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import DEFAULT_RULES, NameRule, canonical_country, canonical_province, load_rules
 from ..functions.text import clean_text, date_from_file_name, decimal_of_trimmed, trim_unicode
-from ..session import bounded_broadcast
+from ..session import lookup_table
 from .tables import read_table
 
 CANONICAL_COLUMNS = ["country", "province", "confirmed", "deaths", "recovered", "ds", "lat", "lon"]
@@ -38,7 +38,6 @@ RAW_COLUMNS = [
 
 # A file holds one day, so the newest-fetch table has one row per calendar day
 # of reporting; the bound only guards against malformed file names.
-MAX_FILES_BROADCAST = 1_000_000
 
 
 def legacy_rows(legacy: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def latest_fetch(rows: DataFrame) -> DataFrame:
     most once, exactly like a semi-join.
     """
     per_file = latest_fetches(rows).withColumn(REPORT_DAY, date_from_file_name("source_file"))
-    latest = bounded_broadcast(per_file, MAX_FILES_BROADCAST)
+    latest = lookup_table(per_file, "newest_fetches")
     cond = [rows["source_file"] == latest["source_file"], rows["fetched_at"] == latest["latest_fetched_at"]]
     return rows.join(latest, cond, "inner").drop(latest["source_file"]).drop("latest_fetched_at")
 

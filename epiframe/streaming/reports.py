@@ -31,16 +31,15 @@ from ..sources.reports import current_rows, legacy_rows, rules_for
 from ..sources.tables import table_path
 
 TOTALS_LOG = "totals_log"
-CROSSINGS_LOG = "crossings_log"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` landing in ``folder`` (``<name>*.parquet``)."""
+    """Stream table ``name`` from ``folder``: files ``<name>*.parquet``, or the part files of folders so named."""
     schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def raw_report_stream(spark: SparkSession, legacy_folder: str, current_folder: str,
@@ -90,7 +89,6 @@ def _log_path(sink_root: str, name: str) -> str:
 
 TOTALS_SCHEMA = ("country string, ds date, fetch_id bigint, confirmed double, deaths double, "
                  "recovered double, epoch bigint")
-CROSSINGS_SCHEMA = "country string, first_ds date, epoch bigint"
 
 
 def current_totals_from_log(log: DataFrame) -> DataFrame:
@@ -109,26 +107,26 @@ def read_totals(spark: SparkSession, sink_root: str) -> DataFrame:
     return current_totals_from_log(log)
 
 
-def read_crossings(spark: SparkSession, sink_root: str) -> DataFrame:
-    snaps = spark.read.schema(CROSSINGS_SCHEMA).parquet(_log_path(sink_root, CROSSINGS_LOG))
-    last = snaps.agg(F.max("epoch")).scalar()
-    return snaps.where(F.col("epoch") == last).select("country", "first_ds")
+def read_crossings(spark: SparkSession, sink_root: str, threshold: float = 100.0) -> DataFrame:
+    """First day of each country at or above ``threshold``, from the current totals.
+
+    Nothing about crossings is stored, so a replayed batch or a revision that
+    withdraws a crossing cannot leave stale rows behind.
+    """
+    return (read_totals(spark, sink_root).where(F.col("confirmed") >= threshold).groupBy("country")
+            .agg(F.min("ds").alias("first_ds")))
 
 
 def start_country_totals(spark: SparkSession, raw: DataFrame, rules: tuple[NameRule, ...], sink_root: str,
-                         checkpoint: str, threshold: float = 100.0, available_now: bool = True):
-    """Maintain country totals per day (newest fetch only) and first crossings as sink tables."""
+                         checkpoint: str, available_now: bool = True):
+    """Log each batch's changed country totals; ``read_totals`` and ``read_crossings`` give the current state."""
     stamped = fetch_table.stamped_rows(raw, rules)
     groups = stamped.groupBy("country", "ds", "fetch_id").agg(
         F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths"), F.sum("recovered").alias("recovered"))
-    totals_path, crossings_path = _log_path(sink_root, TOTALS_LOG), _log_path(sink_root, CROSSINGS_LOG)
+    totals_path = _log_path(sink_root, TOTALS_LOG)
 
     def apply_batch(batch: DataFrame, epoch: int) -> None:
         batch.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(totals_path)
-        totals = read_totals(batch.sparkSession, sink_root)
-        crossings = (totals.where(F.col("confirmed") >= threshold).groupBy("country")
-                     .agg(F.min("ds").alias("first_ds")))
-        crossings.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(crossings_path)
 
     writer = (groups.writeStream.outputMode("update").foreachBatch(apply_batch)
               .option("checkpointLocation", checkpoint))

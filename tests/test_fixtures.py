@@ -8,16 +8,18 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from epiframe.functions.rules import DEFAULT_RULES
 from epiframe.operators import aggregate as A
 from epiframe.operators import topk, windows
+from epiframe.operators.series import pava
 from epiframe.plans import rankings, rollups, trajectories
 from epiframe.sources import geojson as G
 from epiframe.sources.csv import daily_csv_scan
-from epiframe.sources.html import population_rows
+from epiframe.sources.html import cell_text, population_rows
 from epiframe.sources.reports import CANONICAL_SCHEMA, clean_reports
 from epiframe.plans.counties import rates_of, scope_series
 
@@ -229,3 +231,23 @@ def test_rate_map_rows(county_inputs):
     assert not any(r.county == "Fulton" for r in rows)
     frames = A.count_periods(m, "date").collect()[0]
     assert (frames.dates, frames.frames) == (2, 4)
+
+
+def test_entities_and_small_words_in_population_pages(spark):
+    page = PAGE.replace("<td>", "<td>&#x41;&eacute;&#241;&amp;lt;&nbsp;", 1)
+    first = spark.createDataFrame([(f"<td>{t}</td>",) for t in ("&#x41;&eacute;&#241;", "&amp;lt;", "a&nbsp;b &apos;c&apos;", "plain", "")], "cell string")
+    assert [r[0] for r in first.select(cell_text(F.col("cell"))).collect()] == ["Aéñ", "&lt;", "a b 'c'", "plain", ""]
+    pages = spark.createDataFrame([(1, "https://pages.invalid/district-of-columbia/x", page),
+                                   (2, "https://pages.invalid/ohio/x", PAGE.replace("th>", "td>"))], "page_id long, url string, html string")
+    assert {(r.page_id, r.state) for r in population_rows(pages).collect()} == {(1, "District of Columbia")}
+
+
+def test_monotone_fit_equals_exact_fractions():
+    import random
+    from fractions import Fraction
+    rng = random.Random(0)
+    for _ in range(3000):
+        y = [rng.randrange(50) for _ in range(rng.randint(1, 25))]
+        # Largest over all starts of the smallest mean over all ends, in exact arithmetic.
+        exact = [max(min(Fraction(sum(y[a:b + 1]), b + 1 - a) for b in range(i, len(y))) for a in range(i + 1)) for i in range(len(y))]
+        assert pava(np.array(y)).tolist() == [float(e) for e in exact]

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from epiframe.session import staged
+from epiframe.session import current_table_path, new_table_path, staged
 
 
 def _folder(rows) -> str:
@@ -27,3 +27,13 @@ def test_staged_folder_is_removed_when_the_block_fails(spark):
             folder = _folder(rows)
             raise RuntimeError("publish failed")
     assert not os.path.exists(folder)
+
+
+def test_readers_get_the_newest_complete_publication(spark):
+    name = f"session_test_{os.urandom(4).hex()}"
+    with pytest.raises(FileNotFoundError):
+        current_table_path(spark, name)
+    for n in (3, 5):
+        spark.range(n).write.parquet(new_table_path(spark, name))
+    os.makedirs(urlparse(new_table_path(spark, name)).path)  # a publication that never finished
+    assert spark.read.parquet(current_table_path(spark, name)).count() == 5
