@@ -148,13 +148,15 @@ def _alike(least: float):
     return run
 
 
-def _apart(signed: DataFrame, banded: DataFrame, grouped: DataFrame, least: float) -> DataFrame:
+def _apart(signed: DataFrame, banded: DataFrame, grouped: DataFrame, least: float, first: bool) -> DataFrame:
     """The likeliest pairs ``a, b`` that share a bucket but no group yet."""
     rows = (banded.join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
             .withColumn("group", F.coalesce("component", "doc")))
     # In a bucket of up to three documents, every pair has met an end.
-    mixed = (rows.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("n > 3 and low < high").select("band", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("halves")))
+    # One whose groups are as before has had its likeliest pairs compared already.
+    mixed = (rows.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
+                                             F.max(F.coalesce("moved", F.lit(first))).alias("moved"))
+             .where("n > 3 and low < high and moved").select("band", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("halves")))
     return (rows.join(mixed, ["band", "key"]).join(signed.select("doc", "code").dropDuplicates(["doc"]), "doc")
             .withColumn("half", F.pmod(F.hash("doc"), "halves"))
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("halves") - 1)))
@@ -200,13 +202,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .select("a", "b", "text_a", "text_b").mapInArrow(_verified(words, least), "a long, b long"))
 
     grouped = components(linked(pairs).unionByName(copies.select(F.col("doc").alias("a"), F.col("first").alias("b"))))
+    grouped, first = grouped.withColumn("moved", F.lit(True)), True
     while True:
-        more = written(_apart(signed, banded, grouped, least).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+        more = written(_apart(signed, banded, grouped, least, first).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
         links = written(linked(more), "near-links")
         if links.isEmpty():
             break
-        grouped = components(links.unionByName(grouped.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        pairs = pairs.unionByName(more)
+        joined = components(links.unionByName(grouped.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        was = grouped.select("node", F.col("component").alias("was"))
+        grouped = written(joined.join(was, "node", "left")
+                          .select("node", "component", (~F.col("component").eqNullSafe(F.col("was"))).alias("moved")), "near-groups")
+        pairs, first = pairs.unionByName(more), False
     return (signed.select("doc").distinct().join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
             .select("doc", F.coalesce("component", "doc").alias("class_doc")))
 
