@@ -14,18 +14,25 @@ def _smallest_neighbour(links: DataFrame) -> DataFrame:
     return links.join(least, "a")
 
 
+def _unsettled(star: DataFrame) -> int:
+    """Nodes that hang onto several others, or onto one and also hold others."""
+    ends = (star.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+            .unionByName(star.select(F.col("b").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds"))))
+    return (ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+            .where("hangs > 1 or hangs = 1 and holds = 1").count())
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links ``a, b``; a component is named by its smallest node.
 
     Alternates two steps that hang nodes onto smaller ones until each component
     is a star around its smallest node, which takes about as many rounds as
     the logarithm of the longest path.  Every round is written as a table, and
-    only a count and a checksum of it reach the driver.
+    only a count of it reaches the driver.
     """
     star = written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
                    "components")
-    seen = None
-    while True:
+    while _unsettled(star):
         both = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_smallest_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .where("a != b").distinct())
@@ -33,9 +40,5 @@ def components(links: DataFrame) -> DataFrame:
         star = written(near.select(F.col("b").alias("a"), F.col("least").alias("b"))
                        .unionByName(near.select("a", F.col("least").alias("b")))
                        .where("a != b").distinct(), "components")
-        now = star.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
     return (star.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(star.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))

@@ -148,16 +148,16 @@ def _alike(least: float):
     return run
 
 
-def _apart(signed: DataFrame, banded: DataFrame, grouped: DataFrame, least: float, first: bool) -> DataFrame:
+def _apart(different: DataFrame, grouped: DataFrame, least: float) -> DataFrame:
     """The likeliest pairs ``a, b`` that share a bucket but no group yet."""
-    rows = (banded.join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
-            .withColumn("group", F.coalesce("component", "doc")))
+    # Groups are joined to documents before these are dealt to their buckets.
+    rows = (different.join(grouped, "doc").select("doc", "group", "moved", F.posexplode("keys").alias("band", "key")))
     # In a bucket of up to three documents, every pair has met an end.
     # One whose groups are as before has had its likeliest pairs compared already.
     mixed = (rows.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
-                                             F.max(F.coalesce("moved", F.lit(first))).alias("moved"))
+                                             F.max("moved").alias("moved"))
              .where("n > 3 and low < high and moved").select("band", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("halves")))
-    return (rows.join(mixed, ["band", "key"]).join(signed.select("doc", "code").dropDuplicates(["doc"]), "doc")
+    return (rows.join(mixed, ["band", "key"]).join(different.select("doc", "code").dropDuplicates(["doc"]), "doc")
             .withColumn("half", F.pmod(F.hash("doc"), "halves"))
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("halves") - 1)))
             .select("band", "key", F.least("half", "with").alias("part"), F.greatest("half", "with").alias("other"),
@@ -187,8 +187,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = written(signed.where("some").select("doc", "one", "two").join(same, ["one", "two"]).select("doc", "first"),
                      "near-copies")
     firsts = copies.select(F.col("first").alias("doc")).distinct()
-    banded = (signed.where("some").join(firsts, "doc", "left_semi")
-              .select("doc", F.posexplode("keys").alias("band", "key")))
+    different = written(signed.where("some").join(firsts, "doc", "left_semi").select("doc", "keys", "code"), "near-different")
+    banded = different.select("doc", F.posexplode("keys").alias("band", "key"))
     ends = (banded.groupBy("band", "key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high"))
     pairs = written(banded.join(ends, ["band", "key"])
                     .select("doc", F.explode(F.array("low", "high")).alias("end")).where("doc != end")
@@ -201,20 +201,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
                 .select("a", "b", "text_a", "text_b").mapInArrow(_verified(words, least), "a long, b long"))
 
-    grouped = components(linked(pairs).unionByName(copies.select(F.col("doc").alias("a"), F.col("first").alias("b"))))
-    grouped, first = grouped.withColumn("moved", F.lit(True)), True
+    found = components(linked(pairs).unionByName(copies.select(F.col("doc").alias("a"), F.col("first").alias("b"))))
+    grouped = written(signed.select("doc").distinct().join(found.withColumnRenamed("node", "doc"), "doc", "left")
+                      .select("doc", F.coalesce("component", "doc").alias("group"), F.lit(True).alias("moved")), "near-groups")
     while True:
-        more = written(_apart(signed, banded, grouped, least, first).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+        more = written(_apart(different, grouped, least).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
         links = written(linked(more), "near-links")
         if links.isEmpty():
             break
-        joined = components(links.unionByName(grouped.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        was = grouped.select("node", F.col("component").alias("was"))
-        grouped = written(joined.join(was, "node", "left")
-                          .select("node", "component", (~F.col("component").eqNullSafe(F.col("was"))).alias("moved")), "near-groups")
-        pairs, first = pairs.unionByName(more), False
-    return (signed.select("doc").distinct().join(grouped.withColumnRenamed("node", "doc"), "doc", "left")
-            .select("doc", F.coalesce("component", "doc").alias("class_doc")))
+        # Only whole groups are joined from here on, so the graph is as small as the number of new links.
+        group_of = grouped.select("doc", "group")
+        joined = components(links.join(group_of.toDF("a", "group_a"), "a").join(group_of.toDF("b", "group_b"), "b")
+                            .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+        grouped = written(group_of.join(joined.withColumnRenamed("node", "group"), "group", "left")
+                          .select("doc", F.coalesce("component", "group").alias("group"),
+                                  F.coalesce(F.col("component") != F.col("group"), F.lit(False)).alias("moved")), "near-groups")
+        pairs = pairs.unionByName(more)
+    return grouped.select("doc", F.col("group").alias("class_doc"))
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
