@@ -35,7 +35,7 @@ def components(links: DataFrame) -> DataFrame:
     while _unsettled(star):
         both = star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_smallest_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .where("a != b").distinct())
+                 .where("a != b"))
         near = _smallest_neighbour(large)
         star = written(near.select(F.col("b").alias("a"), F.col("least").alias("b"))
                        .unionByName(near.select("a", F.col("least").alias("b")))

@@ -148,16 +148,14 @@ def _alike(least: float):
     return run
 
 
-def _apart(different: DataFrame, grouped: DataFrame, least: float) -> DataFrame:
+def _apart(crowded: DataFrame, codes: DataFrame, grouped: DataFrame, least: float) -> DataFrame:
     """The likeliest pairs ``a, b`` that share a bucket but no group yet."""
-    # Groups are joined to documents before these are dealt to their buckets.
-    rows = (different.join(grouped, "doc").select("doc", "group", "moved", F.posexplode("keys").alias("band", "key")))
-    # In a bucket of up to three documents, every pair has met an end.
-    # One whose groups are as before has had its likeliest pairs compared already.
+    rows = crowded.join(grouped, "doc")
+    # A bucket whose groups are as before has had its likeliest pairs compared already.
     mixed = (rows.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
                                              F.max("moved").alias("moved"))
-             .where("n > 3 and low < high and moved").select("band", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("halves")))
-    return (rows.join(mixed, ["band", "key"]).join(different.select("doc", "code").dropDuplicates(["doc"]), "doc")
+             .where("low < high and moved").select("band", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("halves")))
+    return (rows.join(mixed, ["band", "key"]).join(codes, ["one", "two"])
             .withColumn("half", F.pmod(F.hash("doc"), "halves"))
             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("halves") - 1)))
             .select("band", "key", F.least("half", "with").alias("part"), F.greatest("half", "with").alias("other"),
@@ -183,29 +181,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(id_key(id_col).alias("doc"), F.col(f"`{text_col}`").cast("string").alias("text"))
     signed = written(texts.mapInArrow(_signed(words), "doc long, one long, two long, some boolean, keys array<long>, code binary"),
                      "near-signatures")
-    same = signed.where("some").groupBy("one", "two").agg(F.min("doc").alias("first"))
-    copies = written(signed.where("some").select("doc", "one", "two").join(same, ["one", "two"]).select("doc", "first"),
-                     "near-copies")
-    firsts = copies.select(F.col("first").alias("doc")).distinct()
-    different = written(signed.where("some").join(firsts, "doc", "left_semi").select("doc", "keys", "code"), "near-different")
-    banded = different.select("doc", F.posexplode("keys").alias("band", "key"))
-    ends = (banded.groupBy("band", "key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high"))
-    pairs = written(banded.join(ends, ["band", "key"])
-                    .select("doc", F.explode(F.array("low", "high")).alias("end")).where("doc != end")
+    # One document stands for all with the same words.
+    different = written(signed.where("some").groupBy("one", "two").agg(F.min_by(F.struct("doc", "keys", "code"), "doc").alias("row"))
+                        .select("one", "two", "row.*"), "near-different")
+    copies = (signed.where("some").select(F.col("doc").alias("a"), "one", "two")
+              .join(different.select("one", "two", F.col("doc").alias("b")), ["one", "two"]).select("a", "b"))
+    banded = different.select("doc", "one", "two", F.posexplode("keys").alias("band", "key"))
+    ends = (banded.groupBy("band", "key").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("n"))
+            .where("n > 1"))
+    shared = written(banded.join(ends, ["band", "key"]), "near-buckets")
+    pairs = written(shared.select("doc", F.explode(F.array("low", "high")).alias("end")).where("doc != end")
                     .select(F.least("doc", "end").alias("a"), F.greatest("doc", "end").alias("b")).distinct(), "near-pairs")
+    # In a bucket of up to three documents, every pair has met an end.
+    crowded = shared.where("n > 3").select("band", "key", "doc", "one", "two")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        # An id that is repeated with another text is compared by each of its texts.  Merge joins let
-        # Spark split the pairs of a document with very many partners, and both joins read one shuffle of the texts.
-        return (pairs.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
-                .join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
+        # An id that is repeated with another text is compared by each of its texts.  Only texts of the
+        # pairs are dealt out, and merge joins let Spark split a document with very many partners.
+        def of(end: str) -> DataFrame:
+            return (texts.join(pairs.select(F.col(end).alias("doc")), "doc", "left_semi")
+                    .select(F.col("doc").alias(end), F.col("text").alias(f"text_{end}")).hint("merge"))
+
+        return (pairs.join(of("b"), "b").join(of("a"), "a")
                 .select("a", "b", "text_a", "text_b").mapInArrow(_verified(words, least), "a long, b long"))
 
-    found = components(linked(pairs).unionByName(copies.select(F.col("doc").alias("a"), F.col("first").alias("b"))))
+    found = components(linked(pairs).unionByName(copies))
     grouped = written(signed.select("doc").distinct().join(found.withColumnRenamed("node", "doc"), "doc", "left")
                       .select("doc", F.coalesce("component", "doc").alias("group"), F.lit(True).alias("moved")), "near-groups")
     while True:
-        more = written(_apart(different, grouped, least).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+        more = written(_apart(crowded, different.select("one", "two", "code"), grouped, least).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
         links = written(linked(more), "near-links")
         if links.isEmpty():
             break
