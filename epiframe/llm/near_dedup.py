@@ -150,7 +150,8 @@ def _alike(least: float):
 
 def _apart(crowded: DataFrame, codes: DataFrame, grouped: DataFrame, least: float) -> DataFrame:
     """The likeliest pairs ``a, b`` that share a bucket but no group yet."""
-    rows = crowded.join(grouped, "doc")
+    # Groups are joined to documents before these are dealt to their buckets.
+    rows = crowded.join(grouped, "doc").select("doc", "one", "two", "group", "moved", F.inline("buckets"))
     # A bucket whose groups are as before has had its likeliest pairs compared already.
     mixed = (rows.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
                                              F.max("moved").alias("moved"))
@@ -193,7 +194,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = written(shared.select("doc", F.explode(F.array("low", "high")).alias("end")).where("doc != end")
                     .select(F.least("doc", "end").alias("a"), F.greatest("doc", "end").alias("b")).distinct(), "near-pairs")
     # In a bucket of up to three documents, every pair has met an end.
-    crowded = shared.where("n > 3").select("band", "key", "doc", "one", "two")
+    crowded = written(shared.where("n > 3").groupBy("doc", "one", "two")
+                      .agg(F.collect_list(F.struct("band", "key")).alias("buckets")), "near-crowded")
 
     def linked(pairs: DataFrame) -> DataFrame:
         # An id that is repeated with another text is compared by each of its texts.  Only texts of the
