@@ -167,6 +167,29 @@ def test_repeated_line_blocks(spark):
     assert out[1].n_removed == 0
 
 
+def test_every_repeated_block_of_lines_goes(spark):
+    rng = random.Random(8)
+    shared = [[rng.choice(["", "a", "b", f"line {rng.random()}"]) for _ in range(n)] for n in (2, 2, 3, 3, 4, 5, 6) for _ in range(4)]
+    texts = ["\n".join(itertools.chain(*(rng.choice(shared) if rng.random() < 0.5 else [f"own {rng.random()}"] * rng.randint(0, 2)
+                                         for _ in range(rng.randint(0, 12))))) for _ in range(150)]
+    rows = [*enumerate(texts), *ODD, (907, "\n" * 20_000 + "left\nright"), (908, "x" + "\n" * 20_000 + "left\nright\n\n")]
+    seen, expected = set(), {}
+    for i, text in sorted(rows[:-2], key=lambda r: -1 if r[0] is None else r[0]):
+        lines, drop = (text or "").split("\n"), set()
+        for start, end in itertools.combinations(range(len(lines) + 1), 2):
+            block = tuple(lines[start:end])
+            if sum(map(bool, block)) >= 2:
+                if block in seen:
+                    drop.update(range(start, end))
+                seen.add(block)
+        expected[i] = (len(lines), len(drop), "\n".join(x for k, x in enumerate(lines) if k not in drop))
+    assert sum(n for _, n, _ in expected.values()) > 300
+    out = {r.doc_id: tuple(r)[1:] for r in line_dedup.remove_repeated_lines(frame(spark, rows + rows[3:5])).collect()}
+    # The empty lines before the two words stand earlier with them, those behind do not.
+    assert out.pop(907)[1] == 0 and out.pop(908) == (20_004, 20_001, "x\n\n")
+    assert out == expected
+
+
 def test_no_rows(spark):
     none = frame(spark, [(1, "x")]).where("false")
     for run in (substring_dedup.remove_repeated_passages, suffix_dedup.remove_repeated_bytes, near_dedup.near_duplicates,
