@@ -146,6 +146,26 @@ def test_near_duplicates(spark):
     assert ids.count(None) == 2
 
 
+def test_near_duplicates_among_many_similar_documents(spark):
+    """Versions of one text are 0.76 alike, or a little more, and 0.81 if they share one of their four changes."""
+    rng = random.Random(9)
+    base = [f"b{i}" for i in range(300)]
+    versions: list[dict[int, str]] = []
+    while len(versions) < 160:
+        version = {5 * at + 2: f"c{rng.randrange(10 ** 12)}" for at in rng.sample(range(1, 59), 4)}
+        if len(versions) % 2:
+            at = min(versions[-1])
+            version = {at: versions[-1][at]} | dict([x for x in version.items() if x[0] not in versions[-1]][:3])
+        if len(version) == 4 and all(len(version.keys() & v.keys()) < 2 for v in versions):
+            versions.append(version)
+    rows = [(i, " ".join(v.get(k, w) for k, w in enumerate(base))) for i, v in enumerate(versions)]
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(296)} for _, t in rows]
+    alike = [(i, k) for i, k in itertools.combinations(range(len(rows)), 2) if len(sets[i] & sets[k]) >= 0.8 * len(sets[i] | sets[k])]
+    assert alike == [(i, i + 1) for i in range(0, len(rows), 2)]
+    found = near_dedup.near_duplicates(frame(spark, rows)).collect()
+    assert {r.doc: r.class_doc for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_repeated_line_blocks(spark):
     rng = random.Random(4)
     block = [f"shared line {i}" for i in range(40)]
