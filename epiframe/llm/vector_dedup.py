@@ -55,7 +55,7 @@ def _groups(bits: int, tables: int) -> Callable:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(rows)),
                     pa.ListArray.from_arrays(np.arange(0, codes.size + 1, tables, dtype=np.int32), codes.ravel().astype(np.int32)),
-                ], names=["vec", "codes"])
+                ], names=["content", "codes"])
     return run
 
 
@@ -130,8 +130,8 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
                        .withColumn("content", F.xxhash64("label", "embedding")), "vectors")
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     bits, tables = table_plan(largest, least)
-    coded = distinct.select("vec", "embedding").mapInArrow(_groups(bits, tables), "vec long, codes array<int>")
-    met = (distinct.join(coded.dropDuplicates(["vec"]), "vec")
+    coded = distinct.select("content", "embedding").mapInArrow(_groups(bits, tables), "content long, codes array<int>")
+    met = (distinct.join(coded.dropDuplicates(["content"]), "content")
            .select("*", F.size("embedding").alias("dims"), F.posexplode("codes").alias("number", "code")))
     group = ["label", "number", "code", "dims"]
     crowded = (met.groupBy(*group).count().where(F.col("count") > BLOCK)

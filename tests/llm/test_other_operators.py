@@ -41,6 +41,13 @@ def test_close_vectors(spark):
     assert {r.vec: (r.n_links, r.component) for r in out} == expected
 
 
+def test_vectors_without_ids_keep_their_links(spark):
+    x = np.random.default_rng(1).normal(size=(600, 24))
+    rows = [(None, v.tolist(), "a") for v in x] + [(i, (v + 0.01).tolist(), "a") for i, v in enumerate(x)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    assert Counter(r.n_links for r in vector_dedup.linked_vectors(vectors).collect() if r.vec >= 0) == {1: 600}
+
+
 @pytest.mark.parametrize("least_bytes", [0, 10])
 def test_archives_round_trip(spark, least_bytes):
     long = "".join(random.Random(5).choice("aé\r\n<0") for _ in range(200_000))
