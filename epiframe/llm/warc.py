@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.llm.tables import id_key
@@ -67,7 +67,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     payloads are all responses.  The payload is the text in UTF-8, null being
     empty.  Record identifiers are ``<urn:page:ID:DIGEST>``, ID being ``none``
     for a null id, so rows that share an id but not the payload stay apart,
-    and a fully repeated row is recorded again under the same identifier.
+    and ``<urn:page:ID:DIGEST:copy-N>`` for the N-th row that shares both.
     """
     rows = pages.select(
         id_key(id_col).alias("page"), F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit("none")).alias("name"),
@@ -84,8 +84,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for name, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                record_id = f"<urn:page:{name}:{digest}>"
+            for name, url, html, digest, refers_to, nth in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                own = f"urn:page:{name}:{digest}" + (f":copy-{nth}" if nth > 1 else "")
+                record_id = f"<{own}>"
                 common = {"WARC_Record_ID": record_id, "WARC_Date": date, "WARC_Target_URI": url,
                           "WARC_Payload_Digest": f"sha1:{digest}"}
                 if refers_to is not None:
@@ -100,14 +101,15 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                 for number, at in enumerate(range(segment_bytes, len(block), segment_bytes), 2):
                     part = block[at:at + segment_bytes]
                     out.append(_header(
-                        WARC_Type="continuation", WARC_Record_ID=f"<urn:page:{name}:{digest}:{number}>", WARC_Date=date,
+                        WARC_Type="continuation", WARC_Record_ID=f"<{own}:{number}>", WARC_Date=date,
                         WARC_Segment_Origin_ID=record_id, WARC_Segment_Number=number,
                         WARC_Segment_Total_Length=len(block) if at + segment_bytes >= len(block) else None,
                         Content_Length=len(part)) + part)
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["record"])
 
     (rows.withColumn("digest", base32_sha1(F.col("html"))).join(roles.hint("shuffle_hash"), ["page", "digest"])
-     .select("name", "url", "html", "digest", "refers_to")
+     .withColumn("nth", F.row_number().over(Window.partitionBy("page", "digest").orderBy("url")))
+     .select("name", "url", "html", "digest", "refers_to", "nth")
      .mapInArrow(records, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
 

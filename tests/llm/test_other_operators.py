@@ -70,6 +70,16 @@ def test_archives_round_trip(spark, least_bytes):
             assert out[i].record_type == "revisit" and out[i].refers_to == out[response].record_id
 
 
+def test_repeated_pages_come_back_as_often(spark):
+    pages = [(1, "u:1", "short"), (2, "u:2", "long " * 5000), (3, "u:3", "long " * 5000)] * 2
+    path = f"{checkpoint_root(spark)}/archive-test/{run_token()}"
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), path, segment_bytes=5000)
+    out = warc.read_archives(spark, path).collect()
+    assert len({r.record_id for r in out}) == 6
+    assert Counter((r.record_id.split(":")[2], r.record_type, len(r.payload)) for r in out) == {
+        ("1", "response", 5): 2, ("2", "response", 25_000): 2, ("3", "revisit", 0): 2}
+
+
 def graded(rng, n):
     """Texts whose grade shows in the share of three made-up vocabularies."""
     out = []
