@@ -104,6 +104,9 @@ def draw(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", te
               .withColumn("at", F.col("offset") + F.col("skipped")))
     # Rounding must not cost the last document of a pass that the quota just completes.
     copies = F.when(F.col("have") > 0, F.ceil((F.col("quota") - F.col("at")) / F.col("have") - 1e-9)).otherwise(1)
+    if budget_tokens is None:
+        # Documents without words may stand where the quota ends.
+        copies = F.greatest(copies, F.lit(1))
     blocks = max(1, math.ceil(budget / block_tokens))
     return (placed.withColumn("copies", copies.cast("int")).where("copies > 0")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))

@@ -127,6 +127,12 @@ def test_mixture_uses_all_documents_within_the_limit(spark):
     assert mixing.draw(docs.where("false")).count() == 0
 
 
+def test_mixture_keeps_documents_without_words(spark):
+    docs = spark.createDataFrame([(i, "web", "" if i % 10 else "a b c") for i in range(200)], "doc_id long, source string, text string")
+    for seed in range(3):
+        assert Counter(r.doc_id for r in mixing.draw(docs, seed=seed).collect()) == dict.fromkeys(range(200), 1)
+
+
 def test_mixture_of_given_entropy(spark):
     docs = spark.createDataFrame([(i, "abcd"[min(i % 10, 3)], "w " * 20) for i in range(3000)], "doc_id long, source string, text string")
     got = Counter()
