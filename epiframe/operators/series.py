@@ -123,8 +123,10 @@ def fit_logistic(t: np.ndarray, y: np.ndarray) -> tuple[float, float, float, flo
 
     For a fixed final size ``K`` the curve is linear in ``ln(K / y - 1)``, so
     ``r`` and ``t0`` come from a straight-line fit; ``K`` is searched on a
-    logarithmic grid above the largest value and then refined.  Returns
-    ``(K, r, t0, rmse)`` or None when the series is too short or flat.
+    logarithmic grid above the largest value, which grows while its upper end
+    fits best, and then refined.  Returns ``(K, r, t0, rmse)``, or None when the
+    series is too short or flat, or still grows exponentially: then no final
+    size up to ``10 ** 8`` times the largest value fits better than larger ones.
     """
     t = np.asarray(t, dtype=float)
     y = np.asarray(y, dtype=float)
@@ -146,14 +148,26 @@ def fit_logistic(t: np.ndarray, y: np.ndarray) -> tuple[float, float, float, flo
 
     best = None
     grid = ymax * (1.0 + np.logspace(-4, 2, 120))
-    for _ in range(3):
+    reach = 2
+    while True:
         for k in grid:
             s = solve(k)
             if s is not None and (best is None or s[0] < best[0]):
                 best = (s[0], s[1], s[2], k)
-        if best is None:
+        if best is None or best[3] < grid[-1]:
+            break
+        if reach == 8:
             return None
+        grid = ymax * (1.0 + np.logspace(reach, reach + 2, 40))
+        reach += 2
+    if best is None:
+        return None
+    for _ in range(2):
         k0 = best[3]
         grid = np.linspace(max(ymax * (1 + 1e-6), k0 * 0.9), k0 * 1.1, 60)
+        for k in grid:
+            s = solve(k)
+            if s is not None and (best is None or s[0] < best[0]):
+                best = (s[0], s[1], s[2], k)
     rmse, r, t0, k = best
     return float(k), float(r), float(t0), float(rmse)

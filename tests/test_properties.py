@@ -56,6 +56,13 @@ def test_logistic_fit_recovers_made_up_curve(spark):
     assert S.fit_logistic(np.arange(3), np.array([1.0, 2.0, 3.0])) is None
 
 
+def test_logistic_fit_of_early_growth():
+    t = np.arange(0, 40)
+    final, *_ = S.fit_logistic(t, 1e7 / (1 + np.exp(-0.2 * (t - 80.0))))
+    assert abs(final - 1e7) < 5e5
+    assert S.fit_logistic(t, 100 * np.exp(0.2 * t)) is None
+
+
 def test_forecast_beats_carrying_the_last_value_on_held_out_days(spark):
     start = dt.date(2020, 3, 1)
     rows = [("A", start + dt.timedelta(days=i), float(100 + 37 * i + (i % 3))) for i in range(40)]
