@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm import (
-    exact_dedup, line_dedup, mixing, near_dedup, quality, substring_dedup, suffix_dedup, tokens, vector_dedup, warc,
+    exact_dedup, line_dedup, mixing, near_dedup, neighbours, quality, substring_dedup, suffix_dedup, tokens, vector_dedup, warc,
 )
 from epiframe.llm.tables import from_key, written
 from epiframe.session import checkpoint_root, run_token
@@ -102,3 +102,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of each document that belong to a 400-byte string standing elsewhere too, and what is left."""
     cleaned = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"), window=400)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every vector whose id is divisible by 20."""
+    found = neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec % 20 = 0", k=20)
+    return found.select(from_key("query").alias("query_id"), "rank", from_key("vec").alias("vec_id"), "score")
