@@ -17,7 +17,7 @@ from ..operators.reshape import unpivot_metrics
 from ..operators.windows import series_ordinal
 from ..session import new_table_path, staged
 from .rankings import THRESHOLD, top_leader_rows_of, top_peak_rows_of
-from .rollups import country_rollup, country_totals, observations, strict_totals, us_place_totals
+from .rollups import country_rollup, country_totals, observations, us_place_totals
 from .sql_common import with_totals
 
 
@@ -29,11 +29,6 @@ def align_at_crossing(daily: DataFrame, key: str, threshold: float = THRESHOLD,
     return series_ordinal(kept, key, "ds", "rn")
 
 
-def top_country_members(obs: DataFrame, n: int = 10) -> DataFrame:
-    """Distinct countries of the top peak rows (at most ``n``)."""
-    return F.broadcast(top_peak_rows_of(strict_totals(obs), n).select("country").distinct())
-
-
 def aligned_top_of(rollup: DataFrame, n: int = 10, threshold: float = THRESHOLD) -> DataFrame:
     """Top countries' series from their crossing day, clipped to the anchor country's length.
 
@@ -94,15 +89,20 @@ def state_trajectories(spark: SparkSession, root: str, n: int = 7, threshold: fl
     return spark.read.parquet(path)
 
 
-def composition_of(obs: DataFrame, n: int = 10, threshold: float = THRESHOLD) -> DataFrame:
-    daily = keep_members(country_totals(obs), top_country_members(obs, n), "country")
-    aligned = align_at_crossing(daily, "country", threshold)
+def composition_of(rollup: DataFrame, n: int = 10, threshold: float = THRESHOLD) -> DataFrame:
+    """Aligned totals of the top countries by metric, from ``country_rollup`` output."""
+    strict = rollup.select("country", "ds", F.col("strict_confirmed").alias("confirmed"))
+    members = F.broadcast(top_peak_rows_of(strict, n).select("country").distinct())
+    aligned = align_at_crossing(keep_members(rollup.drop("strict_confirmed"), members, "country"), "country", threshold)
     return unpivot_metrics(aligned, ["country", "rn"], ["active", "deaths", "recovered"])
 
 
 def case_composition(spark: SparkSession, root: str, n: int = 10, threshold: float = THRESHOLD) -> DataFrame:
-    """Each top country's aligned totals split into active, deaths and recovered (long form)."""
-    return composition_of(observations(spark, root), n, threshold)
+    """Publish each top country's aligned totals split into active, deaths and recovered (long form), and return them."""
+    path = new_table_path(spark, "case_composition")
+    with staged(country_rollup(observations(spark, root)), "country_rollup") as rollup:
+        composition_of(rollup, n, threshold).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def aligned_series_all(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -126,7 +126,7 @@ def packed_country_series(spark: SparkSession, root: str) -> DataFrame:
 
 def composition_bands(spark: SparkSession, root: str) -> DataFrame:
     """Lower and upper bound of each metric's band in the stacked composition chart."""
-    return stack_bands(composition_of(observations(spark, root)), ["country", "rn"], "metric", "value")
+    return stack_bands(case_composition(spark, root), ["country", "rn"], "metric", "value")
 
 
 # Top countries, crossings and aligned rows, written as an explicit crossing

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,10 +87,23 @@ def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
         df.write.mode("errorifexists").parquet(path)
         yield spark.read.parquet(path)
     finally:
-        _delete_own_folder(spark, path)
+        delete_own_folder(spark, path)
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
+def published(rows: DataFrame, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Publish ``build(rows)`` as table ``name`` and return it.
+
+    For a job whose steps read ``rows`` more than once: they are computed once
+    and staged until the result is written.
+    """
+    path = new_table_path(rows.sparkSession, name)
+    with staged(rows, name) as once:
+        build(once).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -29,7 +29,7 @@ ENTITIES = (
 
 
 # Words inside a state's name that stay in lower case.
-SMALL_WORDS = ("of", "and", "the")
+SMALL_WORDS = ("of",)
 
 
 def visible_html(html: Column) -> Column:
@@ -96,7 +96,7 @@ def first_path_segment(url: Column) -> Column:
 
 
 def state_from_url(url: Column) -> Column:
-    """State name from the first path segment: hyphens become spaces, words but "of", "and", "the" are capitalised."""
+    """State name from the first path segment: hyphens become spaces, every word but "of" is capitalised."""
     seg = first_path_segment(url)
     name = F.initcap(F.replace(seg, F.lit("-"), F.lit(" ")))
     for word in SMALL_WORDS:

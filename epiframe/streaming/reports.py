@@ -56,7 +56,8 @@ def stream_location(spark: SparkSession, name: str) -> tuple[str, str]:
     return new_table_path(spark, name), f"{checkpoint_root(spark)}/epiframe-streams/{name}/{token}"
 
 
-def _run(writer, available_now: bool):
+def run_stream(writer, available_now: bool):
+    """Start a stream: either process all that is there and stop, or look for new rows every minute."""
     q = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
     if available_now:
         q.awaitTermination()
@@ -70,7 +71,7 @@ def start_canonical_ingest(spark: SparkSession, raw: DataFrame, rules: tuple[Nam
     writer = (stamped.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("ds", "fetch_id")
               .option("path", fetch_table.data_path(sink_root)))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def incremental_report_ingest(spark: SparkSession, root: str, sink_root: str | None = None,
@@ -130,7 +131,7 @@ def start_country_totals(spark: SparkSession, raw: DataFrame, rules: tuple[NameR
 
     writer = (groups.writeStream.outputMode("update").foreachBatch(apply_batch)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def _country_stream(spark: SparkSession, root: str, sink_root: str | None, checkpoint: str | None,
@@ -160,7 +161,7 @@ def start_validation(raw: DataFrame, sink: str, checkpoint: str, available_now:
                       "confirmed", "deaths", "recovered")
     writer = (rejected_fields(rows).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 QUARANTINE_SCHEMA = ("source_file string, fetched_at timestamp, country_region string, province_state string, "
