@@ -25,12 +25,26 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text.cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _with_company(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows whose ``keys`` other rows may share."""
+def _company(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with a column ``company``: whether other rows with company so far may share the ``keys``."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
-    shared = (rows.groupBy(*keys).count().where("count > 1")
-              .select(bucket.alias("bucket")).distinct())
-    return rows.withColumn("bucket", bucket).join(F.broadcast(shared), "bucket", "left_semi").drop("bucket")
+    shared = (rows.where("company").groupBy(*keys).count().where("count > 1")
+              .select(bucket.alias("bucket"), F.lit(True).alias("shared")).distinct())
+    return (rows.withColumn("bucket", bucket).join(F.broadcast(shared), "bucket", "left")
+            .withColumn("company", F.col("company") & F.col("shared").isNotNull()).drop("bucket", "shared"))
+
+
+def refined(rows: DataFrame) -> DataFrame:
+    """Add ``digest`` to rows with a ``text``: the SHA-256 of the normalised text, or null if no other row can have it.
+
+    Only texts that share their length and the hash of their beginning with
+    another one are read to the end.
+    """
+    sized = rows.withColumn("length", F.coalesce(F.octet_length("text"), F.lit(0))).withColumn("company", F.lit(True))
+    head = F.when(F.col("company"), F.xxhash64(normalised(F.substring("text", 1, HEAD_CHARS))))
+    headed = _company(_company(sized, "length").withColumn("head", head), "length", "head")
+    return (headed.withColumn("digest", F.when(F.col("company"), F.sha2(normalised(F.col("text")), 256)))
+            .drop("length", "head", "company"))
 
 
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -40,11 +54,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     id among its rows (see ``tables.id_key``).  Null texts equal empty ones.
     """
     texts = docs.select(id_key(id_col).alias("doc"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    sized = texts.withColumn("length", F.coalesce(F.octet_length("text"), F.lit(0)))
-    headed = (_with_company(sized, "length")
-              .withColumn("head", F.xxhash64(normalised(F.substring("text", 1, HEAD_CHARS)))))
-    return (_with_company(headed, "length", "head")
-            .select("doc", F.sha2(normalised(F.col("text")), 256).alias("digest"))
+    return (refined(texts).where("digest is not null")
             .groupBy("digest").agg(F.max("doc").alias("keep"), F.count("*").alias("group_size"))
             .where("group_size > 1"))
 
@@ -64,8 +74,10 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     both id and text of another is dropped too.
     """
     groups = copy_groups(docs, id_col, text_col)
-    rows = docs.select(F.struct("*").alias("row"), id_key(id_col).alias("doc"),
-                       F.sha2(normalised(F.col(f"`{text_col}`")), 256).alias("digest"))
+    rows = refined(docs.select(F.struct("*").alias("row"), id_key(id_col).alias("doc"),
+                               F.col(f"`{text_col}`").cast("string").alias("text"))).drop("text")
+    # Texts without company get keys of their own, which match nothing and spread evenly.
+    rows = rows.withColumn("digest", F.coalesce("digest", F.concat(F.lit("-"), F.col("doc").cast("string"))))
     joined = (rows.join(groups, "digest", "left").where("keep is null or keep = doc"))
     alone = joined.where("keep is null").select("row.*")
     # Only rows that repeat their own id can share a group here, so no window holds a large group of copies.

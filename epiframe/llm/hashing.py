@@ -3,11 +3,13 @@
 All functions work on the UTF-8 bytes of many documents at once.  A range is
 hashed from prefix sums, ``(sum of T[b] * M**-i) * M**start`` modulo 2**64, so
 any number of overlapping ranges costs a few array operations, and equal
-content gives equal hashes wherever it stands.
+content gives equal hashes wherever it stands.  Long ranges can be made up to
+collide modulo a power of two, so they are hashed by BLAKE2 instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +17,8 @@ import pyarrow as pa
 
 U64 = np.uint64
 _MULTIPLIERS = (6364136223846793005, 2862933555777941757)
+#: Longest range whose hash comes from prefix sums.
+LONGEST = 1024
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -42,17 +46,22 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class RangeHash:
-    """Hashes of ranges ``[start, end)`` of a sequence of 64-bit values."""
+    """Hashes of ranges ``[start, end)`` of a sequence of 64-bit values, or of the ``content`` that they stand for."""
 
-    def __init__(self, values: np.ndarray, seed: int = 0):
+    def __init__(self, values: np.ndarray, seed: int = 0, content: np.ndarray | None = None):
         m = _MULTIPLIERS[seed]
         n = len(values)
+        self._content, self._salt = values if content is None else content, bytes([seed])
         self._sums = np.zeros(n + 1, dtype=U64)
         np.cumsum(values * _powers(pow(m, -1, 1 << 64), n), out=self._sums[1:])
         self._up = _powers(m, n + 1)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self._sums[end] - self._sums[start]) * self._up[start] + (end - start).astype(U64))
+        hashes = mix((self._sums[end] - self._sums[start]) * self._up[start] + (end - start).astype(U64))
+        for i in np.flatnonzero(end - start > LONGEST):
+            content = np.ascontiguousarray(self._content[start[i]:end[i]])
+            hashes[i] = int.from_bytes(hashlib.blake2b(content, digest_size=8, salt=self._salt).digest())
+        return hashes
 
     def every(self, length: int) -> np.ndarray:
         """Hashes of all ranges of one length, in order."""
@@ -61,7 +70,7 @@ class RangeHash:
 
 
 def byte_hash(data: np.ndarray, seed: int = 0) -> RangeHash:
-    return RangeHash(_BYTES[seed][data], seed)
+    return RangeHash(_BYTES[seed][data], seed, data)
 
 
 def text_slices(texts: pa.Array, max_bytes: int = 1 << 19) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

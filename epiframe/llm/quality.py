@@ -26,6 +26,9 @@ BEGINNINGS = (4, 6)
 MAX_SAMPLE = 20_000
 #: Features of fewer sampled documents get no weight.
 MIN_DOCUMENTS = 8
+#: One sampled document in so many is left out of a first model, to calibrate the chances of the final one.
+HELD_OUT = 6
+CALIBRATION_GROUPS = 20
 EPOCHS, BATCH, RATE, DECAY = 16, 256, 0.05, 1e-5
 
 
@@ -52,10 +55,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """Feature weights and the ascending thresholds between the grades 0, 1, …"""
+    """Feature weights and the ascending thresholds between the grades 0, 1, …
+
+    ``curves`` turn the chances of each threshold into the shares that were
+    found behind them.
+    """
 
     weights: np.ndarray
     thresholds: np.ndarray
+    curves: list[tuple[np.ndarray, np.ndarray]] | None = None
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         doc, found = features(data, offsets)
@@ -64,7 +72,11 @@ class OrdinalModel:
 
     def tails(self, scores: np.ndarray) -> np.ndarray:
         """``P(grade > k)`` for each document and threshold ``k``."""
-        return 1 - _sigmoid(self.thresholds[None, :] - scores[:, None])
+        chances = 1 - _sigmoid(self.thresholds[None, :] - scores[:, None])
+        if self.curves is None:
+            return chances
+        found = np.column_stack([np.interp(chance, *curve) for chance, curve in zip(chances.T, self.curves, strict=True)])
+        return np.minimum.accumulate(found, axis=1)
 
 
 def learn(grades: np.ndarray, doc: np.ndarray, found: np.ndarray, times: np.ndarray, seed: int = 0) -> OrdinalModel:
@@ -113,6 +125,29 @@ def learn(grades: np.ndarray, doc: np.ndarray, found: np.ndarray, times: np.ndar
     return OrdinalModel(weights.astype(np.float32), thresholds)
 
 
+def rising(shares: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The closest shares that never fall, by pooling neighbours that do."""
+    pools: list[list[float]] = []
+    for share, size in zip(shares, sizes, strict=True):
+        pools.append([share, size, 1])
+        while len(pools) > 1 and pools[-2][0] >= pools[-1][0]:
+            (one, n, i), (two, m, j) = pools[-2:]
+            pools[-2:] = [[(one * n + two * m) / (n + m), n + m, i + j]]
+    return np.repeat([p[0] for p in pools], [int(p[2]) for p in pools])
+
+
+def calibration(tails: np.ndarray, grades: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each threshold, chances of the model and the true shares behind them, among documents it did not learn from."""
+    curves = []
+    for k, chance in enumerate(tails.T):
+        groups = np.array_split(np.argsort(chance), min(CALIBRATION_GROUPS, max(len(chance) // 20, 1)))
+        groups = [g for g in groups if len(g)]
+        said = np.array([chance[g].mean() for g in groups])
+        true = rising(np.array([(grades[g] > k).mean() for g in groups]), np.array([len(g) for g in groups]))
+        curves.append((np.concatenate([[0], said, [1]]), np.concatenate([[0], true, [1]])) if groups else (np.array([0, 1]),) * 2)
+    return curves
+
+
 def fit(rated: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_col: str = "grade",
         max_sample: int = MAX_SAMPLE) -> OrdinalModel:
     """Learn from texts with a whole-number grade, 0 the worst.
@@ -149,17 +184,28 @@ def fit(rated: DataFrame, id_col: str = "doc_id", text_col: str = "text", grade_
             found += [np.frombuffer(x, "<i4") for x in batch.column(1).to_pylist()]
             times += [np.frombuffer(x, "<i4") for x in batch.column(2).to_pylist()]
         if grades:
+            grades = np.array(grades)
             doc = np.repeat(np.arange(len(grades)), [len(x) for x in found])
-            model = learn(np.array(grades), doc, np.concatenate(found), np.concatenate(times).astype(float))
-            yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.thresholds.tobytes()])],
-                                             names=["weights", "thresholds"])
+            found, times = np.concatenate(found), np.concatenate(times).astype(float)
+            # Rows come in the order of their hashes, so the last ones are a random part.
+            learned = len(grades) - len(grades) // HELD_OUT
+            own = doc < learned
+            model = learn(grades[:learned], doc[own], found[own], times[own])
+            scores = np.bincount(doc, model.weights[found] * times, minlength=len(grades)) * _scale(np.bincount(doc, times, minlength=len(grades)))
+            curves = calibration(model.tails(scores[learned:]), grades[learned:])
+            model = learn(grades, doc, found, times)
+            yield pa.RecordBatch.from_pydict({
+                "weights": [model.weights.tobytes()], "thresholds": [model.thresholds.tobytes()],
+                "curves": pa.array([[{"said": said.tolist(), "true": true.tolist()} for said, true in curves]],
+                                   pa.list_(pa.struct([("said", pa.list_(pa.float64())), ("true", pa.list_(pa.float64()))])))})
 
     model = (rows.mapInArrow(hashed, "grade int, drawn long, found binary, times binary")
              .orderBy("drawn").limit(max_sample).select("grade", "found", "times").repartition(1)
-             .mapInArrow(train, "weights binary, thresholds binary").collect())
+             .mapInArrow(train, "weights binary, thresholds binary, curves array<struct<said:array<double>,true:array<double>>>").collect())
     if not model:
         return OrdinalModel(np.zeros(1 << FEATURE_BITS, np.float32), np.zeros(1))
-    return OrdinalModel(np.frombuffer(model[0].weights, np.float32), np.frombuffer(model[0].thresholds))
+    return OrdinalModel(np.frombuffer(model[0].weights, np.float32), np.frombuffer(model[0].thresholds),
+                        [(np.array(c.said), np.array(c.true)) for c in model[0].curves])
 
 
 def grade(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

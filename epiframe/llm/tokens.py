@@ -22,6 +22,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE_CHARS = 100_000
 #: No match of the split pattern crosses these places: white space after anything
 #: else begins a match, and so does whatever follows a letter or digit of another kind.
+_SPACE = r"\p{White_Space}"
+#: Longer runs of white space are more than the split pattern's look-ahead can handle.
+_LONG_SPACE = regex.compile(_SPACE + "{50000,}")
 _SAFE_CUT = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=[^\s\p{L}])|(?<=\p{N})(?=[^\s\p{N}])")
 
 
@@ -45,6 +48,21 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def token_numbers(text: str, ranks: str, pattern: str = SPLIT_PATTERN) -> Iterator[list[int]]:
+    """Token ids of a text of any length and content, in pieces.
+
+    A very long run of white space is one match of the split pattern, but for
+    its last character if more text follows, so it is encoded by itself.
+    """
+    tokenizer, start = _encoding(ranks, pattern), 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        yield from map(tokenizer.encode_ordinary, pieces(text[start:run.start()]))
+        yield _encoding(ranks, r"\s+").encode_ordinary(text[run.start():end])
+        start = end
+    yield from map(tokenizer.encode_ordinary, pieces(text[start:]))
+
+
 def rank_path(folder: str | None = None) -> str:
     """The rank file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
@@ -63,12 +81,9 @@ def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str =
     docs.sparkSession.sparkContext.addFile(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _encoding(ranks, pattern)
         for batch in batches:
-            ids = []
-            for text in batch.column(1):
-                parts = [tokenizer.encode_ordinary(p) for p in pieces(text.as_py() or "")]
-                ids.append(b"".join(np.array(p, dtype="<u4").tobytes() for p in parts))
+            ids = [b"".join(np.array(part, dtype="<u4").tobytes() for part in token_numbers(text.as_py() or "", ranks, pattern))
+                   for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 names=["id", "n_tokens", "token_ids"])

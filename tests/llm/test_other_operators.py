@@ -105,6 +105,17 @@ def test_grades_of_held_out_documents(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in out.items() if r.p_top >= 0.5}
 
 
+def test_chances_are_true_shares(spark):
+    rng = random.Random(9)
+    model = quality.fit(spark.createDataFrame(graded(rng, 4000), "doc_id long, text string, grade int"))
+    held = graded(rng, 2000)
+    out = {r.doc_id: r.p_top for r in quality.grade(spark.createDataFrame(held, "doc_id long, text string, grade int"), model).collect()}
+    chance, top = np.array([out[i] for i, *_ in held]), np.array([g == 2 for *_, g in held])
+    for group in np.array_split(np.argsort(chance), 5):
+        assert chance[group].mean() == pytest.approx(top[group].mean(), abs=0.05)
+    assert quality.rising(np.array([0.1, 0.5, 0.3, 0.9]), np.array([1, 1, 3, 1])).tolist() == pytest.approx([0.1, 0.35, 0.35, 0.9])
+
+
 def test_mixture_uses_all_documents_within_the_limit(spark):
     rng = random.Random(7)
     rows = [(i, rng.choice(["web"] * 16 + ["news"] * 3 + ["law", None]), "w " * rng.randint(0, 50)) for i in range(2000)]

@@ -9,6 +9,7 @@ import re
 import struct
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from epiframe.llm import exact_dedup, line_dedup, near_dedup, substring_dedup, suffix_dedup, tokens
@@ -93,6 +94,34 @@ def test_token_ids_match_whole_text_encoding(spark):
         assert bytes(r.decoded) == (texts[r.doc_id] or "").encode()
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \t\u2003"])
+def test_very_long_white_space_is_encoded(spark, monkeypatch, space):
+    ranks = tokens.rank_path()
+    run = space * (2_000_000 // len(space))
+    rows = [(1, run), (2, run + "word"), (3, "word" + run), (4, "a b" + run + ", c" + run + "12")]
+    out = {r.doc_id: bytes(r.decoded) for r in tokens.decode(tokens.encode(frame(spark, rows), ranks), ranks).collect()}
+    assert out == {i: text.encode() for i, text in rows}
+    # Where the tokenizer can still do it, the ids are those of the whole text.
+    monkeypatch.setattr(tokens, "_LONG_SPACE", tokens.regex.compile(tokens._SPACE + "{10,}"))
+    whole = tokens._encoding(ranks, tokens.SPLIT_PATTERN)
+    for _, text in rows:
+        text = text.replace(run, run[:9001])
+        assert list(itertools.chain(*tokens.token_numbers(text, ranks))) == whole.encode_ordinary(text)
+
+
+def test_words_made_to_collide_modulo_a_power_of_two(spark):
+    one = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    two = one.translate(str.maketrans("ab", "ba"))
+    filler = [f"w{i}" for i in range(19)]
+    rows = [(i, " ".join([*filler, word])) for i, word in enumerate((one, two, two))]
+    out = {r.doc_id: r.n_removed for r in substring_dedup.remove_repeated_passages(frame(spark, rows), 20).collect()}
+    assert out == {0: 0, 1: 0, 2: 20}
+    rows = [(0, " ".join(one)), (1, " ".join(two)), (2, " ".join(two))]
+    offsets = np.cumsum([0, *(len(t) for _, t in rows)])
+    *_, first, second = near_dedup.shingles(np.frombuffer("".join(t for _, t in rows).encode(), np.uint8), offsets)
+    assert first[0] != first[1] == first[2] and second[0] != second[1] == second[2]
+
+
 def test_equal_texts(spark):
     texts = ["Same Text", "same text", "SAME TEXT", "É", "é", "", None, "a" * 70 + "B", "a" * 70 + "b", "a" * 70 + "c", "K", "K"]
     rows = [*enumerate(texts), (None, "lonely"), (3, "É")]
