@@ -139,11 +139,15 @@ def _enough(least: float) -> float:
 
 
 def _alike(least: float):
-    """For each document of a bucket its likeliest partners in other groups, if they may reach ``least``."""
+    """For each document of a bucket its likeliest partners in other groups, if they may reach ``least``.
+
+    Pairs that agree on an earlier band were likely partners in that one's
+    bucket and are left out.
+    """
     size, enough = BANDS * ROWS, _enough(least)
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        part, other = key[2].as_py(), key[3].as_py()
+        band, part, other = key[0].as_py(), key[2].as_py(), key[3].as_py()
         doc, group, half = (table[c].to_numpy() for c in ("doc", "group", "half"))
         code = np.frombuffer(b"".join(table["code"].to_pylist()), np.uint8).reshape(-1, size)
         left = np.flatnonzero(half == part)
@@ -155,7 +159,9 @@ def _alike(least: float):
             equal[(group[rows, None] == group[None, right]) | (equal < enough)] = 0
             best = np.argsort(-equal, axis=1, kind="stable")[:, :NEAREST]
             i, k = np.nonzero(np.take_along_axis(equal, best, axis=1))
-            found.append(np.stack([doc[rows[i]], doc[right[best[i, k]]]]))
+            a, b = rows[i], right[best[i, k]]
+            before = (code[a, :band * ROWS] == code[b, :band * ROWS]).reshape(len(a), band, ROWS).all(axis=2).any(axis=1)
+            found.append(np.stack([doc[a[~before]], doc[b[~before]]]))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
     return run
