@@ -23,7 +23,7 @@ from epiframe.llm.tables import from_key, id_key, written
 
 #: Bytes of an anchor, as a share of the window.
 ANCHOR_SHARE = 6
-#: Contexts that are sorted together, anchors never being split.
+#: Contexts that are sorted together.  Anchors with more of them are compared window by window.
 SORTED = 20_000
 SLICE_BYTES = 1 << 20
 
@@ -205,6 +205,31 @@ def _sorted(window: int):
     return run
 
 
+def _single_windows(window: int):
+    """Each window of the marked contexts as a context of its own, keyed by two hashes of its bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            docs, marks = batch.column(0).to_numpy(), batch.column(2)
+            edges = marks.offsets.to_numpy()
+            start, n = (marks.values.field(k).to_numpy().astype(np.int64) for k in (1, 2))
+            for row, end_row, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
+                hashes = [byte_hash(data, seed) for seed in (0, 1)]
+                for r in range(row, end_row):
+                    mine = slice(edges[r], edges[r + 1])
+                    at = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, a + k) for a, k in zip(start[mine], n[mine], strict=True))])
+                    at = at[at + window <= offsets[r - row + 1] - offsets[r - row]]
+                    low = offsets[r - row] + at
+                    parts.append((*(h(low, low + window) for h in hashes), np.full(len(at), docs[r]), at, np.ones(len(at), np.int64)))
+                    held += len(at)
+                    if held >= contexts.BLOCK:
+                        yield contexts.settle(parts, False)
+                        parts, held = [], 0
+        if held:
+            yield contexts.settle(parts, False)
+    return run
+
+
 def _without_bytes(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,11 +268,21 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, id_col: str = "doc
     """
     texts = docs.select(id_key(id_col).alias("doc"), F.col(f"`{text_col}`").cast("string").cast("binary").alias("text"))
     found = written(contexts.marked(texts.mapInArrow(_contexts(window), contexts.CONTEXT_SCHEMA), False), "repeated-bytes")
-    opened = found.where("open").groupBy("doc").agg(F.collect_list(F.struct("key", "start", "n")).alias("marks"))
-    partly = (texts.join(opened.hint("shuffle_hash"), "doc").select("doc", "text", "marks")
+    common = found.where("open").groupBy("key").count().where(F.col("count") > SORTED).select("key", F.lit(True).alias("common"))
+    marks = found.where("open").join(common, "key", "left")
+
+    def marked_texts(rows: DataFrame) -> DataFrame:
+        opened = rows.groupBy("doc").agg(F.collect_list(F.struct("key", "start", "n")).alias("marks"))
+        return texts.join(opened.hint("shuffle_hash"), "doc").select("doc", "text", "marks")
+
+    partly = (marked_texts(marks.where("common is null"))
               .mapInArrow(_suffixes(window), "key long, suffix binary, before binary, doc long, start int, n int")
               .repartition("key").sortWithinPartitions("key", "suffix", "doc", "start")
               .mapInArrow(_sorted(window), "doc long, start int, n int"))
+    if not common.isEmpty():
+        # Windows spread by their content, so an anchor in very many different contexts is no burden to one task.
+        windows = marked_texts(marks.where("common")).mapInArrow(_single_windows(window), contexts.CONTEXT_SCHEMA)
+        partly = partly.unionByName(contexts.marked(windows, False).where("repeated").select("doc", "start", "n"))
     spans = (found.where("repeated").select("doc", "start", "n").unionByName(partly)
              .groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("spans")))
     return (texts.join(spans.hint("shuffle_hash"), "doc", "left").select("doc", "text", "spans")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.session import checkpoint_root, run_token
+from epiframe.session import checkpoint_root, delete_at_exit, run_token
 
 NO_ID = -(1 << 63)
 
@@ -24,10 +24,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the shared checkpoint folder and return its rows.
 
     This cuts the lineage: a lost executor costs a reread of the files, not a
-    recomputation.  The folder is new in every run and stays as long as the
-    cluster keeps its checkpoints, since later reads of the result need it.
+    recomputation.  The folder is new in every run and goes when the application
+    ends, since reads of the result need it until then.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/corpus-tables/{name}/{run_token()}"
     df.write.parquet(path)
+    delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)

@@ -53,8 +53,9 @@ def test_repeated_passages(spark, window):
     assert {r.doc_id: tuple(r)[1:] for r in out} == expected
 
 
-@pytest.mark.parametrize("window", [12, 60])
-def test_repeated_bytes(spark, window):
+@pytest.mark.parametrize(("window", "sorted_together"), [(12, 20_000), (60, 20_000), (60, 3)])
+def test_repeated_bytes(spark, monkeypatch, window, sorted_together):
+    monkeypatch.setattr(suffix_dedup, "SORTED", sorted_together)
     rng = random.Random(window)
     rows = [*enumerate(passages(rng, 60, ["ab", "abc", "é", "ba"], 5)), *[r for r in ODD if r[0] != 906]]
     places = defaultdict(set)
