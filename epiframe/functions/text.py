@@ -89,11 +89,6 @@ def file_name_for_date(c: Column | str) -> Column:
     return F.concat(F.date_format(_col(c), "MM-dd-yyyy"), F.lit(".csv"))
 
 
-def dated_path(c: Column | str, template: str) -> Column:
-    """Interpolate a day, formatted month first, into a path template with one ``%s``."""
-    return F.format_string(template, F.date_format(_col(c), "MM-dd-yyyy"))
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone is."""
     micros_per_day = 86_400_000_000

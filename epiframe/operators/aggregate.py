@@ -60,7 +60,3 @@ def count_periods(df: DataFrame, time: str = "date") -> DataFrame:
     """Number of distinct periods, and the two animation frames each needs."""
     return (df.agg(F.count_distinct(time).alias("dates"))
             .withColumn("frames", F.col("dates") * 2))
-
-
-def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()

@@ -30,15 +30,6 @@ def stack_bands(df: DataFrame, keys: Sequence[str], metric: str = "metric", valu
             .select(*keys, metric, value, "lower", "upper"))
 
 
-def assemble_rings(vertices: DataFrame, keys: Sequence[str] = ("doc_id", "part", "ring"),
-                   order: str = "vertex", lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Group ordered vertex rows into one point list per ring."""
-    ordered = F.sort_array(F.collect_list(F.struct(F.col(order), F.col(lon).alias("lon"), F.col(lat).alias("lat"))))
-    return (vertices.groupBy(*keys).agg(ordered.alias("_pts"))
-            .withColumn("points", F.transform("_pts", lambda p: F.struct(p["lon"].alias("lon"), p["lat"].alias("lat"))))
-            .drop("_pts"))
-
-
 def project_mercator(df: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Add Mercator ``x`` and ``y`` on a unit sphere centred at longitude 0."""
     return df.withColumn("x", mercator_x(lon)).withColumn("y", mercator_y(lat))
@@ -47,12 +38,11 @@ def project_mercator(df: DataFrame, lon: str = "lon", lat: str = "lat") -> DataF
 def rescale_measure(df: DataFrame, col: str, name: str = "scaled") -> DataFrame:
     """Map ``col`` onto 0..1 over the whole frame; a constant range gives 0.5.
 
-    The minimum and maximum are scalar subqueries (one small job each), so
-    the rescale itself needs no join.
+    Minimum and maximum come from one scalar subquery, so the rescale itself
+    needs no join.
     """
-    bounds = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = df.agg(F.struct(F.min(col).alias("lo"), F.max(col).alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     scaled = F.when(F.col(col).isNull(), F.lit(None).cast("double")) \
         .when(hi == lo, F.lit(0.5)) \
         .otherwise((F.col(col) - lo) / (hi - lo))

@@ -37,14 +37,6 @@ def keep_members(df: DataFrame, members: DataFrame, key: str | Sequence[str]) ->
     return null_safe_join(df, members.select(*keys), keys, "left_semi")
 
 
-def from_start_date(df: DataFrame, starts: DataFrame, key: str | Sequence[str], time: str = "ds",
-                    start: str = "first_ds") -> DataFrame:
-    """Attach each key's start date and keep rows on or after it; keys without one drop out."""
-    keys = _keys(key)
-    joined = null_safe_join(df, starts.select(*keys, start), keys, "inner")
-    return joined.where(F.col(time) >= F.col(start))
-
-
 def inner_join_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str] | None = None) -> DataFrame:
     """Inner join on named keys, or on all shared columns, null matching null."""
     keys = _keys(on) if on is not None else [c for c in left.columns if c in right.columns]
@@ -65,16 +57,3 @@ def missing_keys(facts: DataFrame, dim: DataFrame, key: str | Sequence[str]) ->
     """Distinct fact keys with no match in ``dim``."""
     keys = _keys(key)
     return facts.select(*keys).distinct().join(dim.select(*keys).distinct(), keys, "left_anti")
-
-
-def clip_to_anchor(df: DataFrame, horizon: DataFrame, ordinal: str = "rn", name: str = "horizon") -> DataFrame:
-    """Keep rows whose ``ordinal`` is at most the one-row ``horizon`` value.
-
-    The horizon frame has exactly one row, so joining on a constant key
-    broadcasts a single value.
-    """
-    h = horizon.select(F.col(name).alias("_horizon"), F.lit(1).alias("_one"))
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(h), "_one", "inner")
-            .where(F.col(ordinal) <= F.col("_horizon"))
-            .drop("_one", "_horizon"))

@@ -8,10 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_ascending(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.orderBy(*[F.asc_nulls_last(c) for c in cols])
-
-
 def sort_descending(df: DataFrame, col: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
     return df.orderBy(F.desc_nulls_last(col), *[F.asc_nulls_last(c) for c in tie_breakers])
 

@@ -37,11 +37,6 @@ def period_leaders(df: DataFrame, time: str = "ds", col: str = "confirmed") -> D
     return extreme_rows(df, time, col, F.max)
 
 
-def earliest_rows(df: DataFrame, key: str | Sequence[str], time: str = "ds") -> DataFrame:
-    """Each group's rows on its earliest ``time``."""
-    return extreme_rows(df, key, time, F.min)
-
-
 def series_ordinal(df: DataFrame, key: str | Sequence[str], order: str = "ds", name: str = "rn") -> DataFrame:
     """Number each series' rows 1, 2, ... in ``order`` (a row count, not a day count)."""
     w = Window.partitionBy(*_keys(key)).orderBy(F.asc_nulls_last(order))
@@ -51,9 +46,3 @@ def series_ordinal(df: DataFrame, key: str | Sequence[str], order: str = "ds", n
 def latest_rows(df: DataFrame, key: str | Sequence[str], order: str = "ds") -> DataFrame:
     """Each group's rows at its greatest ``order``."""
     return extreme_rows(df, key, order, F.max)
-
-
-def previous_value(df: DataFrame, key: str | Sequence[str], order: str, col: str, name: str | None = None) -> DataFrame:
-    """The previous row's ``col`` within each series; null on the first row."""
-    w = Window.partitionBy(*_keys(key)).orderBy(order)
-    return df.withColumn(name or f"prev_{col}", F.lag(col).over(w))

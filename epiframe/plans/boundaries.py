@@ -31,6 +31,7 @@ def sign_paired_vertices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_documents(geom: DataFrame) -> DataFrame:
+    """Whether each document yields an outline, why not, and how large it is."""
     v = F.col("v")
     features = F.try_variant_get(v, "$.features", "array<variant>")
     first_geom = F.try_variant_get(v, "$.features[0].geometry", "variant")
@@ -45,14 +46,12 @@ def validate_documents(geom: DataFrame) -> DataFrame:
     n_vertices = F.aggregate(flat, F.lit(0), lambda a, r: a + F.size(r))
     open_rings = F.aggregate(flat, F.lit(0), lambda a, r: a + F.when(
         F.get(r, 0) != F.get(r, F.size(r) - 1), 1).otherwise(0))
-    w = Window.partitionBy("state", "county", "geojson")
     return geom.select(
         *KEEP, status.alias("status"), F.col("geometry_type"),
         n_features.cast("int").alias("features"),
         F.when(ok, n_rings).otherwise(0).cast("int").alias("rings"),
         F.when(ok, n_vertices).otherwise(0).cast("int").alias("vertices"),
         F.when(ok, open_rings).otherwise(0).cast("int").alias("open_rings"),
-        (F.count(F.lit(1)).over(w) > 1).alias("repeated"),
         "geojson")
 
 
@@ -61,7 +60,10 @@ def boundary_doc_validation(spark: SparkSession, root: str) -> DataFrame:
     checked = validate_documents(geometry(spark, root))
     path = new_table_path(spark, "boundary_quarantine")
     checked.where(F.col("status") != "ok").select(*KEEP, "status", "geojson").write.parquet(path)
-    return checked.drop("geojson")
+    # Documents are compared by their hashes, so no text is shuffled.
+    same = Window.partitionBy("state", "county", "content")
+    return (checked.withColumn("content", F.sha2("geojson", 256)).drop("geojson")
+            .withColumn("repeated", F.count("*").over(same) > 1).drop("content"))
 
 
 def county_outlines(spark: SparkSession, root: str) -> DataFrame:

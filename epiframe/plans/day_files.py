@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import DECIMAL_PATTERN
 from ..session import new_table_path
-from ..sources.day_files import checked_day_files, day_file_records, day_file_rows, present
+from ..sources.day_files import checked_day_files, day_file_records, day_file_rows, present, read_day_files
 from ..sources.reports import clean_reports, rules_for
 from ..sources.tables import read_table
 from .rollups import publish_canonical
@@ -27,9 +27,13 @@ def unreadable_day_files(spark: SparkSession, root: str) -> DataFrame:
     return unreadable_files(read_table(spark, root, "day_files"))
 
 
-def csv_day_file_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the canonical observations of all usable day files, and a quarantine table of the others."""
-    files = read_table(spark, root, "day_files")
+def csv_day_file_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Publish the canonical observations of all usable day files, and a quarantine table of the others.
+
+    The files are those under ``folder``, or else the rows of the table
+    ``day_files``.
+    """
+    files = read_day_files(spark, folder) if folder else read_table(spark, root, "day_files")
     unreadable_files(files).write.parquet(new_table_path(spark, "day_file_quarantine"))
     return publish_canonical(clean_reports(day_file_rows(files), rules_for(spark, root)),
                              new_table_path(spark, "day_file_observations"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import null_safe_join
+from ..operators.joins import inner_join_keys, null_safe_join
 from ..operators.similar_text import similar_pairs
 from ..session import published
 from .rollups import observations, place_totals
@@ -31,7 +31,7 @@ def suggested_rules(labels: DataFrame, most: int = 2) -> DataFrame:
     pairs = similar_pairs(known, ["field", "scope"], "label", "plain", most)
     for side in "ab":
         own = known.select("field", "scope", F.col("label").alias(side), F.col("rows").alias(f"rows_{side}"), F.col("days").alias(f"days_{side}"))
-        pairs = null_safe_join(pairs, own, ["field", "scope", side])
+        pairs = inner_join_keys(pairs, own)
     # Of equally common labels the lesser one, which is a, is suggested.
     a_wins = F.col("rows_a") >= F.col("rows_b")
     return pairs.select("field", F.col("scope").alias("country"), F.when(a_wins, F.col("b")).otherwise(F.col("a")).alias("label"),

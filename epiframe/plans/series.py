@@ -132,7 +132,10 @@ LOGISTIC_SCHEMA = ("country string, first_ds date, n_points bigint, final_size d
 
 
 def logistic_fits(aligned: DataFrame) -> DataFrame:
-    """Fit a logistic curve to each country's aligned series (days since crossing -> confirmed)."""
+    """Fit a logistic curve to each country's aligned series (days since crossing -> confirmed).
+
+    A peak more than 100,000 days away is beyond any calendar and has no date.
+    """
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         res = S.fit_logistic(pdf["days_since"].to_numpy(), pdf["confirmed"].to_numpy())

@@ -62,10 +62,12 @@ def lookup_table(df: DataFrame, name: str) -> DataFrame:
     """Write a table with few rows per file or key once and return it as read back.
 
     Spark then knows its size in bytes, and decides by it whether a join
-    broadcasts the table or shuffles it.
+    broadcasts the table or shuffles it.  The folder goes when the application
+    ends.
     """
     path = f"{output_root(df.sparkSession)}/_lookup/{name}/{run_token()}"
     df.write.parquet(path)
+    delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -102,6 +104,12 @@ def published(rows: DataFrame, name: str, build: Callable[[DataFrame], DataFrame
     return rows.sparkSession.read.parquet(path)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run when the application ends."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+
+
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made in this run."""
     jvm = spark.sparkContext._jvm

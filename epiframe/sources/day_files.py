@@ -23,9 +23,10 @@ COUNT_COLUMNS = {c: c.capitalize() for c in COUNT_FIELDS}
 
 
 def read_day_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, content`` of every CSV file under ``folder``."""
+    """``file_id, file_name, content`` of every CSV file under ``folder``; the id is a hash of the file's path."""
     return (spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
-            .text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")))
+            .text(folder, wholetext=True)
+            .select(F.xxhash64("_metadata.file_path").alias("file_id"), F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")))
 
 
 def _fields(record: Column) -> Column:

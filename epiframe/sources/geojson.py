@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.measures import axis_by_sign
+
 POLYGON = "array<array<array<double>>>"
 MULTIPOLYGON = "array<array<array<array<double>>>>"
 NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -68,7 +70,7 @@ def sign_pairs(geom: DataFrame, keep: tuple[str, ...] = ("doc_id", "state", "cou
     pairs = F.filter(
         F.transform(seqs, lambda i: F.struct(i.alias("seq"), F.get(F.col("x"), i - 2).alias("lon"),
                                              F.get(F.col("x"), i - 1).alias("lat"))),
-        lambda s: (s["lon"] < 0) & (s["lat"] >= 0))
+        lambda s: s["lat"].isNotNull() & (axis_by_sign(s["lon"]) == "lon") & (axis_by_sign(s["lat"]) == "lat"))
     return valid.select(*keep, F.explode(pairs).alias("p")).select(
         *keep, F.col("p.seq").cast("int").alias("seq"), F.col("p.lon"), F.col("p.lat"))
 

@@ -110,19 +110,20 @@ def population_rows(pages: DataFrame, required: tuple[str, ...] = ("Rank", "Coun
 
     Rows after the header become ``(page_id, state, county, pop)``; the footer
     row (first cell containing ``footer``) is dropped; ``County`` is removed
-    from names and thousands commas from numbers; a missing cell is null.
+    from names and thousands commas from numbers; a missing cell is null.  The
+    table is picked inside the page's row, so no page is shuffled.
     """
-    tables = page_tables(pages, "page_id", "html", keep=("url",))
-    has_all = None
-    for name in required:
-        c = F.array_contains(F.col("headers"), F.lit(name))
-        has_all = c if has_all is None else has_all & c
-    first_table = (tables.where(has_all)
-                   .groupBy("page_id")
-                   .agg(F.min_by(F.struct("url", "rows", "first_texts"), "table_index").alias("t")))
-    rows = first_table.select(
-        "page_id", F.col("t.url").alias("url"), F.col("t.first_texts").alias("header"),
-        F.posexplode(F.col("t.rows")).alias("row_index", "row_html")).where(F.col("row_index") >= 1)
+    def header(table: Column) -> Column:
+        first = _cells(F.get(F.regexp_extract_all(table, F.lit(ROW), 1), F.lit(0)))
+        return F.when((F.size(first) > 0) & F.forall(first, is_header_cell), F.transform(first, cell_text))
+
+    wanted = F.array(*map(F.lit, required))
+    tables = F.regexp_extract_all(visible_html(F.col("html")), F.lit(TABLE), 1)
+    fits = F.filter(tables, lambda table: F.coalesce(F.size(F.array_except(wanted, header(table))) == 0, F.lit(False)))
+    rows = (pages.select("page_id", "url", F.get(fits, F.lit(0)).alias("table")).where("table is not null")
+            .select("page_id", "url", header(F.col("table")).alias("header"),
+                    F.posexplode(F.regexp_extract_all("table", F.lit(ROW), 1)).alias("row_index", "row_html"))
+            .where("row_index >= 1"))
     texts = rows.withColumn("texts", F.transform(_cells(F.col("row_html")), cell_text))
     county_at = F.array_position(F.col("header"), "County") - 1
     pop_at = F.array_position(F.col("header"), "Population") - 1

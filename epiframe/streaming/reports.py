@@ -5,7 +5,7 @@ rows (a new fetch, or more rows of one) are picked up as they land.  Progress
 lives in a checkpoint folder; after a stop, a restart with the same
 checkpoint continues where it left off.
 
-* The canonical sink is a file sink partitioned by report day and fetch (see
+* The canonical sink is a file sink whose rows carry report day and fetch (see
   ``sources.fetch_table``).  The file sink commits each batch exactly once,
   and reading keeps only the newest fetch of each day, so a revised file
   replaces its day and a late older fetch changes nothing.
@@ -66,10 +66,10 @@ def run_stream(writer, available_now: bool):
 
 def start_canonical_ingest(spark: SparkSession, raw: DataFrame, rules: tuple[NameRule, ...], sink_root: str,
                            checkpoint: str, available_now: bool = True):
-    """Clean streamed report rows into the fetch-partitioned canonical sink."""
+    """Clean streamed report rows into the canonical sink."""
     stamped = fetch_table.stamped_rows(raw, rules)
     writer = (stamped.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy("ds", "fetch_id")
+              .option("checkpointLocation", checkpoint)
               .option("path", fetch_table.data_path(sink_root)))
     return run_stream(writer, available_now)
 
@@ -81,7 +81,7 @@ def incremental_report_ingest(spark: SparkSession, root: str, sink_root: str | N
     sink_root, checkpoint = sink_root or default_sink, checkpoint or default_cp
     raw = raw_report_stream(spark, root, root, max_files)
     start_canonical_ingest(spark, raw, rules_for(spark, root), sink_root, checkpoint)
-    return fetch_table.read_current(spark, sink_root)
+    return fetch_table.read_streamed(spark, sink_root)
 
 
 def _log_path(sink_root: str, name: str) -> str:

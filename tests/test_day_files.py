@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from epiframe.plans import history, rollups
-from epiframe.plans.day_files import column_types, unreadable_files
+from epiframe.plans.day_files import column_types, csv_day_file_ingest, unreadable_files
 from epiframe.sources.day_files import day_file_rows, read_day_files
 from epiframe.sources.reports import clean_reports
 
@@ -52,7 +52,18 @@ def test_column_types(spark):
 
 def test_files_of_a_folder(spark, tmp_path):
     (tmp_path / "06-01-2020.csv").write_bytes(FILES[0][2].encode())
-    assert [tuple(r) for r in read_day_files(spark, str(tmp_path)).collect()] == [FILES[0][1:]]
+    assert [tuple(r)[1:] for r in read_day_files(spark, str(tmp_path)).collect()] == [FILES[0][1:]]
+
+
+def test_a_folder_is_ingested_like_the_table(spark, odd_dir, tmp_path):
+    files = spark.read.parquet(f"{odd_dir}/day_files.parquet").collect()
+    for f in files:
+        # Files may share a name, so each lies in a folder of its own.
+        (tmp_path / str(f.file_id)).mkdir()
+        (tmp_path / str(f.file_id) / f.file_name.replace("/", "_")).write_bytes(f.content.encode())
+    table, folder = csv_day_file_ingest(spark, odd_dir), csv_day_file_ingest(spark, odd_dir, str(tmp_path))
+    assert table.count() == folder.count() > 0
+    assert table.exceptAll(folder).isEmpty()
 
 
 def test_versions_of_totals(spark):

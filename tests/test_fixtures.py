@@ -110,7 +110,7 @@ def test_state_trajectories_null_keys_match(obs):
 
 
 def test_composition_all_null_sum_is_zero(obs):
-    rows = [r for r in trajectories.composition_of(obs).collect() if r.country == "Italy"]
+    rows = [r for r in trajectories.composition_of(rollups.country_rollup(obs)).collect() if r.country == "Italy"]
     got = {(r.rn, r.metric): r.value for r in rows}
     assert got == {(1, "active"): 98, (1, "deaths"): 2, (1, "recovered"): 0,
                    (2, "active"): 285, (2, "deaths"): 10, (2, "recovered"): 5}

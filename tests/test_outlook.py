@@ -179,3 +179,10 @@ def test_sketches_count_places_of_any_span(spark):
     for days, places in ((1, 2000), (2, 4000), (30, 4000)):
         (got,) = sketches.distinct_places(stored.where(F.col("ds") < F.date_add(F.lit(DAY), days))).collect()
         assert got.days == days and got.places == pytest.approx(places, rel=0.05)
+
+
+def test_readers_guess_the_declared_types(spark, odd_dir):
+    from epiframe.plans.patterns import csv_export_types
+    got = {r.column: (r.declared, r.guessed) for r in csv_export_types(spark, odd_dir).collect()}
+    # Missing values are written as NA, which readers take as missing too.
+    assert got == {"country": ("string", "string"), "ds": ("date", "date")} | dict.fromkeys(("confirmed", "deaths", "recovered", "active"), ("double", "double"))
