@@ -28,10 +28,10 @@ def _listed(spark: SparkSession, folder: str) -> list[str]:
 
 
 class Releases:
-    """The releases called ``name`` under the session's output root."""
+    """The releases called ``name`` under the session's output root, or those in the folder ``root``."""
 
-    def __init__(self, spark: SparkSession, name: str):
-        self._spark, self._root, self._own = spark, f"{output_root(spark)}/{name}", []
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None):
+        self._spark, self._root, self._own = spark, (root or f"{output_root(spark)}/{name}").rstrip("/"), []
 
     def _commits(self) -> list[str]:
         """``<number>~<release>`` of every committed release, oldest first."""

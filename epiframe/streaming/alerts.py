@@ -1,11 +1,8 @@
 """Alerts on places whose cumulative count falls or that stop reporting, kept current while reports stream in.
 
-The stream sums each place's rows by day and fetch.  Every batch merges its
-changed sums into the totals of the last release, keeps the newest fetch of each
-day, derives the alerts and releases totals and alerts together.  So readers
-always find the alerts of one state of the reports, and rows that arrive later
-withdraw alerts as well as raise them.  A batch that is repeated after a failure
-replaces the same sums by themselves.
+Alerts are derived from the place totals of each batch and released together
+with them (see ``totals``), so rows that arrive later withdraw alerts as well as
+raise them.
 """
 
 from __future__ import annotations
@@ -13,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.rules import NameRule
 from ..operators.series import dips
 from ..plans.sql_common import with_totals
 from ..releases import Releases
 from ..session import checkpoint_root, run_token
-from ..sources import fetch_table
 from ..sources.reports import rules_for
-from .reports import raw_report_stream, run_stream
+from .reports import raw_report_stream
+from .totals import start_totals
 
 PLACE = ["country", "province"]
+ALERTS = "alerts"
 
 
 def place_alerts(totals: DataFrame, silent_days: int = 7) -> DataFrame:
@@ -42,31 +39,6 @@ def place_alerts(totals: DataFrame, silent_days: int = 7) -> DataFrame:
     return falls.unionByName(silent)
 
 
-def newest_sums(sums: DataFrame) -> DataFrame:
-    """Of ``sums`` per place, day and fetch, the latest state of each and only the newest fetch of a day."""
-    latest = sums.groupBy(*PLACE, "ds", "fetch_id").agg(F.max_by("confirmed", "batch").alias("confirmed"), F.max("batch").alias("batch"))
-    newest = F.max("fetch_id").over(Window.partitionBy("ds"))
-    return latest.withColumn("newest", newest).where("fetch_id = newest").drop("newest")
-
-
-def start_place_alerts(spark: SparkSession, raw: DataFrame, rules: tuple[NameRule, ...], releases: Releases, checkpoint: str,
-                       available_now: bool = True):
-    """Keep the tables ``totals`` and ``alerts`` of ``releases`` current from streamed report rows."""
-    sums = fetch_table.stamped_rows(raw, rules).groupBy(*PLACE, "ds", "fetch_id").agg(F.sum("confirmed").alias("confirmed"))
-
-    def apply_batch(changed: DataFrame, batch: int) -> None:
-        changed = changed.withColumn("batch", F.lit(batch).cast("long"))
-        if releases.current():
-            changed = changed.unionByName(releases.read("totals"))
-        with releases.new() as folder:
-            newest_sums(changed).write.parquet(f"{folder}/totals")
-            totals = spark.read.parquet(f"{folder}/totals").withColumn("confirmed", F.coalesce("confirmed", F.lit(0.0)))
-            place_alerts(totals).write.parquet(f"{folder}/alerts")
-
-    writer = sums.writeStream.outputMode("update").foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
-    return run_stream(writer, available_now)
-
-
 def streaming_place_alerts(spark: SparkSession, root: str, name: str | None = None, max_files: int | None = None) -> DataFrame:
     """Current alerts on falling counts and silent places, maintained from streamed report rows.
 
@@ -75,9 +47,9 @@ def streaming_place_alerts(spark: SparkSession, root: str, name: str | None = No
     """
     name = f"place_alerts/{name or run_token()}"
     releases = Releases(spark, name)
-    start_place_alerts(spark, raw_report_stream(spark, root, root, max_files), rules_for(spark, root), releases,
-                       f"{checkpoint_root(spark)}/epiframe-streams/{name}")
-    return releases.read("alerts")
+    start_totals(raw_report_stream(spark, root, root, max_files), rules_for(spark, root), PLACE, releases,
+                 f"{checkpoint_root(spark)}/epiframe-streams/{name}", {ALERTS: place_alerts})
+    return releases.read(ALERTS)
 
 
 STREAMING_PLACE_ALERTS_SQL = with_totals(""",

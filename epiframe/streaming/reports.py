@@ -9,11 +9,8 @@ checkpoint continues where it left off.
   ``sources.fetch_table``).  The file sink commits each batch exactly once,
   and reading keeps only the newest fetch of each day, so a revised file
   replaces its day and a late older fetch changes nothing.
-* Country totals are a stateful aggregation by country, day and fetch.  Its
-  state holds one row per group, so it grows with countries x days x fetches,
-  never with rows.  Each batch's updated groups are appended to a log tagged
-  with the batch id; a replayed batch appends identical rows, and readers keep
-  the latest version of each group.
+* Country totals are released with every batch (see ``totals``), and crossings
+  are read from them.
 * Quarantined fields are a stateless filter into an append-only file sink.
 """
 
@@ -22,15 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.measures import active_cases
 from ..functions.rules import NameRule
 from ..plans.reports import rejected_fields
+from ..releases import Releases
 from ..session import checkpoint_root, new_table_path, run_token
 from ..sources import fetch_table
 from ..sources.reports import current_rows, legacy_rows, rules_for
 from ..sources.tables import table_path
-
-TOTALS_LOG = "totals_log"
+from .totals import TOTALS, current_totals, run_stream, start_totals
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -56,14 +52,6 @@ def stream_location(spark: SparkSession, name: str) -> tuple[str, str]:
     return new_table_path(spark, name), f"{checkpoint_root(spark)}/epiframe-streams/{name}/{token}"
 
 
-def run_stream(writer, available_now: bool):
-    """Start a stream: either process all that is there and stop, or look for new rows every minute."""
-    q = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
-    if available_now:
-        q.awaitTermination()
-    return q
-
-
 def start_canonical_ingest(spark: SparkSession, raw: DataFrame, rules: tuple[NameRule, ...], sink_root: str,
                            checkpoint: str, available_now: bool = True):
     """Clean streamed report rows into the canonical sink."""
@@ -84,75 +72,39 @@ def incremental_report_ingest(spark: SparkSession, root: str, sink_root: str | N
     return fetch_table.read_streamed(spark, sink_root)
 
 
-def _log_path(sink_root: str, name: str) -> str:
-    return f"{sink_root.rstrip('/')}/{name}"
-
-
-TOTALS_SCHEMA = ("country string, ds date, fetch_id bigint, confirmed double, deaths double, "
-                 "recovered double, epoch bigint")
-
-
-def current_totals_from_log(log: DataFrame) -> DataFrame:
-    """Country daily totals of the newest fetch of each day, from the update log."""
-    latest = log.groupBy("country", "ds", "fetch_id").agg(
-        F.max_by(F.struct("confirmed", "deaths", "recovered"), "epoch").alias("t"))
-    newest = latest.groupBy("ds").agg(F.max("fetch_id").alias("fetch_id"))
-    cur = latest.join(newest, ["ds", "fetch_id"], "left_semi")
-    c, d, r = (F.coalesce(F.col(f"t.{m}"), F.lit(0.0)) for m in ("confirmed", "deaths", "recovered"))
-    return cur.select("country", "ds", c.alias("confirmed"), d.alias("deaths"), r.alias("recovered"),
-                      active_cases(c, d, r).alias("active"))
-
-
-def read_totals(spark: SparkSession, sink_root: str) -> DataFrame:
-    log = spark.read.schema(TOTALS_SCHEMA).parquet(_log_path(sink_root, TOTALS_LOG))
-    return current_totals_from_log(log)
+def read_totals(releases: Releases) -> DataFrame:
+    """Country daily totals of the newest release."""
+    return current_totals(releases.read(TOTALS), ["country"])
 
 
-def read_crossings(spark: SparkSession, sink_root: str, threshold: float = 100.0) -> DataFrame:
+def read_crossings(releases: Releases, threshold: float = 100.0) -> DataFrame:
     """First day of each country at or above ``threshold``, from the current totals.
 
-    Nothing about crossings is stored, so a replayed batch or a revision that
-    withdraws a crossing cannot leave stale rows behind.
+    Nothing about crossings is stored, so a revision that withdraws one cannot
+    leave a stale row behind.
     """
-    return (read_totals(spark, sink_root).where(F.col("confirmed") >= threshold).groupBy("country")
+    return (read_totals(releases).where(F.col("confirmed") >= threshold).groupBy("country")
             .agg(F.min("ds").alias("first_ds")))
 
 
-def start_country_totals(spark: SparkSession, raw: DataFrame, rules: tuple[NameRule, ...], sink_root: str,
-                         checkpoint: str, available_now: bool = True):
-    """Log each batch's changed country totals; ``read_totals`` and ``read_crossings`` give the current state."""
-    stamped = fetch_table.stamped_rows(raw, rules)
-    groups = stamped.groupBy("country", "ds", "fetch_id").agg(
-        F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths"), F.sum("recovered").alias("recovered"))
-    totals_path = _log_path(sink_root, TOTALS_LOG)
-
-    def apply_batch(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(totals_path)
-
-    writer = (groups.writeStream.outputMode("update").foreachBatch(apply_batch)
-              .option("checkpointLocation", checkpoint))
-    return run_stream(writer, available_now)
-
-
 def _country_stream(spark: SparkSession, root: str, sink_root: str | None, checkpoint: str | None,
-                    max_files: int | None) -> str:
+                    max_files: int | None) -> Releases:
     default_sink, default_cp = stream_location(spark, "country_totals_stream")
-    sink_root, checkpoint = sink_root or default_sink, checkpoint or default_cp
-    raw = raw_report_stream(spark, root, root, max_files)
-    start_country_totals(spark, raw, rules_for(spark, root), sink_root, checkpoint)
-    return sink_root
+    releases = Releases(spark, "country_totals_stream", sink_root or default_sink)
+    start_totals(raw_report_stream(spark, root, root, max_files), rules_for(spark, root), ["country"], releases, checkpoint or default_cp)
+    return releases
 
 
 def streaming_country_totals(spark: SparkSession, root: str, sink_root: str | None = None,
                              checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
     """Country daily totals maintained from streamed report rows; revised files replace their day."""
-    return read_totals(spark, _country_stream(spark, root, sink_root, checkpoint, max_files))
+    return read_totals(_country_stream(spark, root, sink_root, checkpoint, max_files))
 
 
 def streaming_first_crossings(spark: SparkSession, root: str, sink_root: str | None = None,
                               checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
     """Each country's first day at or above 100 confirmed, kept current as rows stream in."""
-    return read_crossings(spark, _country_stream(spark, root, sink_root, checkpoint, max_files))
+    return read_crossings(_country_stream(spark, root, sink_root, checkpoint, max_files))
 
 
 def start_validation(raw: DataFrame, sink: str, checkpoint: str, available_now: bool = True):

@@ -16,6 +16,7 @@ from epiframe.plans import consistency, phases, revisions, sketches
 from epiframe.releases import Releases
 from epiframe.session import run_token
 from epiframe.streaming import alerts
+from epiframe.streaming.totals import start_totals
 
 DAY = dt.date(2020, 6, 1)
 
@@ -164,7 +165,7 @@ def test_alerts_follow_revisions_and_restarts(spark, tmp_path):
             spark.createDataFrame([row], RAW).coalesce(1).write.parquet(str(tmp_path / "in" / f"part={part}{k}"))
         raw = spark.readStream.schema(RAW).option("maxFilesPerTrigger", 2).parquet(str(tmp_path / "in" / "*"))
         releases = Releases(spark, name)
-        alerts.start_place_alerts(spark, raw, DEFAULT_RULES, releases, str(tmp_path / "progress"))
+        start_totals(raw, DEFAULT_RULES, alerts.PLACE, releases, str(tmp_path / "progress"), {alerts.ALERTS: alerts.place_alerts})
         return {tuple(r)[0:1] + tuple(r)[2:] for r in releases.read("alerts").collect()}
 
     assert run(first, "a") == {("Chad", "fall", day(2), day(1), 2.0), ("Chad", "silent", day(10), day(3), None), ("Mali", "silent", day(7), day(0), None)}
