@@ -300,9 +300,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def linked(pairs: DataFrame) -> DataFrame:
         # An id that is repeated with another text is compared by each of its texts.  Only texts of the
         # pairs are dealt out, and merge joins let Spark split a document with very many partners.
+        needed = among(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc")), "doc")
+
         def of(end: str) -> DataFrame:
-            return (among(texts, pairs.select(F.col(end).alias("doc")), "doc")
-                    .select(F.col("doc").alias(end), F.col("text").alias(f"text_{end}")).hint("merge"))
+            return needed.select(F.col("doc").alias(end), F.col("text").alias(f"text_{end}")).hint("merge")
 
         return (pairs.join(of("b"), "b").join(of("a"), "a")
                 .select("a", "b", "text_a", "text_b").mapInArrow(_verified(words, least), "a long, b long"))
