@@ -212,7 +212,8 @@ def grade(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_col
     """``id_col, expected_grade, p_top`` for every row.
 
     ``expected_grade`` is the mean grade under the model and ``p_top`` the
-    probability of the best one.  A null text is graded like an empty one.
+    probability of the best one.  A null text is graded like an empty one.  An
+    empty table gives no rows, and other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -230,7 +231,10 @@ def grade(docs: DataFrame, model: OrdinalModel, id_col: str = "doc_id", text_col
 
 
 def accepted(docs: DataFrame, model: OrdinalModel, least: float, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose probability of the best grade is at least ``least``, with all columns as they are."""
+    """The rows of ``docs`` whose probability of the best grade is at least ``least``, with all columns as they are.
+
+    An empty table stays empty.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = [c.lower() for c in docs.columns].index(text_col.lower())
 

@@ -118,7 +118,8 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     included.  Nothing links with a null label, with vectors of another length,
     or with vectors that are null, empty, zero or hold null or non-finite
     components.  Equal vectors are compared with others once.  Rows that
-    repeat an id count as vectors of their own but share one result.
+    repeat an id count as vectors of their own but share one result.  An empty
+    table gives no rows, and other columns are not read.
     """
     rows = vectors.select(id_key(id_col).alias("vec"), F.col(f"`{label_col}`").alias("label"),
                           F.col(f"`{vector_col}`").cast("array<double>").alias("embedding"))

@@ -67,7 +67,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     payloads are all responses.  The payload is the text in UTF-8, null being
     empty.  Record identifiers are ``<urn:page:ID:DIGEST>``, ID being ``none``
     for a null id, so rows that share an id but not the payload stay apart,
-    and ``<urn:page:ID:DIGEST:copy-N>`` for the N-th row that shares both.
+    and ``<urn:page:ID:DIGEST:copy-N>`` for the N-th row that shares both.  An
+    empty table gives archives without records; other columns are not read.
     """
     rows = pages.select(
         id_key(id_col).alias("page"), F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit("none")).alias("name"),
