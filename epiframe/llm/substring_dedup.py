@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.llm import contexts, recompression
-from epiframe.llm.hashing import U64, RangeHash, byte_hash, text_slices, word_ranges
+from epiframe.llm.hashing import RangeHash, byte_hash, text_slices, word_ranges
 from epiframe.llm.tables import from_key, id_key, written
 
 
