@@ -51,7 +51,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of ``sf_dir`` and return the encoded corpus."""
+    """Apply all stages to the table ``documents`` of ``sf_dir`` and return the encoded corpus.
+
+    Texts may be null, empty or repeated; such a text passes through every
+    stage like any other.  Without documents every stage gives an empty table,
+    and without labels no document is rejected.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")

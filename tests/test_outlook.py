@@ -168,7 +168,8 @@ def test_alerts_follow_revisions_and_restarts(spark, tmp_path):
         start_totals(raw, DEFAULT_RULES, alerts.PLACE, releases, str(tmp_path / "progress"), {alerts.ALERTS: alerts.place_alerts})
         return {tuple(r)[0:1] + tuple(r)[2:] for r in releases.read("alerts").collect()}
 
-    assert run(first, "a") == {("Chad", "fall", day(2), day(1), 2.0), ("Chad", "silent", day(10), day(3), None), ("Mali", "silent", day(7), day(0), None)}
+    assert run(first, "a") == {("Chad", "fall", day(2), day(1), 2.0), ("Chad", "silent", day(10), day(3), None),
+                               ("Mali", "silent", day(7), day(0), None)}
     # The revised file withdraws one fall and makes another one; late reports end Mali's silence.
     assert run(late, "b") == {("Chad", "fall", day(3), day(2), 1.0), ("Chad", "fall", day(11), day(3), 7.0), ("Chad", "silent", day(10), day(3), None)}
 
