@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from epiframe.llm.components import components
 from epiframe.llm.hashing import U64, RangeHash, byte_hash, mix, text_slices, word_ranges
-from epiframe.llm.tables import among, id_key, written
+from epiframe.llm.tables import id_key, likely_among, written
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -259,7 +259,7 @@ def _rest(crowded: DataFrame, codes: DataFrame, grouped: DataFrame, texts: DataF
     dealt = _blocks(rows, mixed, codes, "keys", F.expr("doc in (first, last)").alias("end"))
     # Only documents with a pair to compare take their texts along.
     still = written(dealt.groupBy("band", "key", "part", "other").applyInArrow(_with_open_pairs(least), dealt.schema), "near-open")
-    return (still.join(among(texts, still, "doc").hint("merge"), "doc")
+    return (still.join(likely_among(texts, still, "doc").hint("merge"), "doc")
             .groupBy("band", "key", "part", "other").applyInArrow(_joining(words, least), "a long, b long"))
 
 
@@ -300,7 +300,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def linked(pairs: DataFrame) -> DataFrame:
         # An id that is repeated with another text is compared by each of its texts.  Only texts of the
         # pairs are dealt out, and merge joins let Spark split a document with very many partners.
-        needed = among(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc")), "doc")
+        needed = likely_among(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc")), "doc")
 
         def of(end: str) -> DataFrame:
             return needed.select(F.col("doc").alias(end), F.col("text").alias(f"text_{end}")).hint("merge")
