@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from epiframe.session import checkpoint_root, delete_at_exit, run_token
 
 NO_ID = -(1 << 63)
-#: Pages of the bitmap that picks rows by key, and the bits that Spark keeps in each.
-BITMAP_PAGES, PAGE_BITS = 4096, 32_768
 
 
 def id_key(name: str) -> Column:
@@ -22,21 +20,6 @@ def from_key(key: str) -> Column:
     return F.when(F.col(key) != NO_ID, F.col(key))
 
 
-def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose integer ``key`` may be among those of ``wanted``, found without moving any row.
-
-    Rows are checked against a bitmap of hashed keys.  It has a fixed size of
-    16 MB at most, so it is broadcast.  Rows that only share a bit with a wanted
-    key pass as well, so this goes before a join on ``key``.
-    """
-    place = F.pmod(F.xxhash64(key), F.lit(BITMAP_PAGES * PAGE_BITS))
-    pages = (wanted.select(F.floor(place / PAGE_BITS).alias("page"), (place % PAGE_BITS).alias("bit"))
-             .groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    byte = F.conv(F.hex(F.substring("bits", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (rows.withColumn("page", F.floor(place / PAGE_BITS)).withColumn("bit", place % PAGE_BITS)
-            .join(F.broadcast(pages), "page").where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).drop("page", "bit", "bits"))
-
-
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table in the shared checkpoint folder and return its rows.
 
