@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import lookup_table
 from ..sources.tables import read_table
 from .counties import county_day_series
 from .rollups import observations, us_place_totals
@@ -30,11 +31,15 @@ def reconciled(counties: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def consistent_state_totals(spark: SparkSession, root: str) -> DataFrame:
-    """County counts and state totals of the United States that add up on every day both sources cover."""
+    """County counts and state totals of the United States that add up on every day both sources cover.
+
+    The state totals are written before the joins, since these would otherwise
+    test every report row for a state's name by all name rules at once.
+    """
     counties = (county_day_series(read_table(spark, root, "county_series"))
                 .select("state", F.col("date").alias("ds"), "county", F.greatest(F.col("cases").cast("double"), F.lit(0.0)).alias("cases")))
-    states = us_place_totals(observations(spark, root)).select(
-        F.col("province").alias("state"), "ds", F.greatest("confirmed", F.lit(0.0)).alias("total"))
+    states = lookup_table(us_place_totals(observations(spark, root)).select(
+        F.col("province").alias("state"), "ds", F.greatest("confirmed", F.lit(0.0)).alias("total")), "state_totals")
     return reconciled(counties, states)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from epiframe.plans import counties, rollups, trajectories
+from epiframe.plans import consistency, counties, rollups, trajectories
 
 
 def _plan(df, mode: str = "formatted") -> str:
@@ -40,3 +40,7 @@ def test_one_scan_per_report_layout(spark, odd_dir):
     scans = [line for line in final.splitlines() if "FileScan parquet" in line and "Reused" not in line]
     assert sum("legacy_reports.parquet" in line for line in scans) <= 2
     assert sum("current_reports.parquet" in line for line in scans) <= 2
+
+
+def test_name_rules_are_not_part_of_the_county_join(spark, tiny_dir):
+    assert "California" not in _plan(consistency.consistent_state_totals(spark, tiny_dir))
