@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from epiframe.plans.hotspots import hotspots, recent_cases
+from epiframe.plans.hotspots import hotspots, recent_cases, strongest
 
 DAY = dt.date(2020, 6, 1)
 
@@ -60,3 +63,26 @@ def test_recent_cases_use_the_latest_count(spark):
                        spark.createDataFrame([("a",), ("b",), ("c",)], "county string")).collect()
     assert {(r.date.day - 1, r.county): r.new_cases for r in got} == {
         (3, "a"): 10, (7, "a"): 20, (9, "a"): 15, (3, "b"): 0, (7, "b"): 0, (9, "b"): 4, (3, "c"): 0, (7, "c"): 0, (9, "c"): 0}
+
+
+def test_blocks_of_centres_find_the_same_zones(spark):
+    rng = random.Random(5)
+    places = {f"p{i:02}": (rng.randint(1, 90) * 100.0, (rng.uniform(-85, -80), rng.uniform(30, 35))) for i in range(11)}
+    days = {DAY + dt.timedelta(d): {k: float(rng.choice([0, 1, 5, 60])) for k in places} for d in range(12)}
+    tables = (spark.createDataFrame([(d, k, v) for d, cases in days.items() for k, v in cases.items()], "date date, county string, new_cases double"),
+              spark.createDataFrame([(k, p, *c) for k, (p, c) in places.items()], "county string, pop double, lon double, lat double"))
+    got = {r.date: r.counties for r in hotspots(*tables, centres=3, parts=2).collect()}
+    assert got == {d: best[2] for d, cases in days.items() if (best := best_zone(places, cases))}
+
+
+def test_memory_does_not_grow_with_pairs_of_places():
+    n = 3000
+    rng = np.random.default_rng(3)
+    place = {"lon": [rng.uniform(-85, -80, n)], "lat": [rng.uniform(30, 35, n)], "pop": [rng.uniform(1, 9, n)], "first": [0], "last": [n]}
+    days = pd.DataFrame({"date": [DAY], "nth": [np.arange(n)], "new_cases": [rng.integers(0, 9, n)]})
+    tracemalloc.start()
+    found = strongest(days, pd.DataFrame(place))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # One number for each pair would take 72 MB, and several are needed.
+    assert len(found) == 1 and peak < 120e6
