@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import NameRule
 from ..functions.text import date_from_file_name
-from ..session import run_token, staged
+from ..session import lookup_table, run_token, staged
 from .reports import CANONICAL_COLUMNS, clean_reports, latest_fetches
 
 DATA_SCHEMA = ("country string, province string, confirmed double, deaths double, recovered double, "
@@ -86,9 +86,13 @@ def read_merged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_streamed(spark: SparkSession, root: str) -> DataFrame:
-    """The canonical table as the streaming ingest keeps it."""
+    """The canonical table as the streaming ingest keeps it.
+
+    The newest fetches, one row per day, are written first.  Spark then knows
+    how few they are and leaves the observations where they lie.
+    """
     data = _read(spark, data_path(root), DATA_SCHEMA)
-    newest = data.groupBy("ds").agg(F.max("fetch_id").alias("fetch_id"))
+    newest = lookup_table(data.groupBy("ds").agg(F.max("fetch_id").alias("fetch_id")), "newest_streamed")
     return data.join(newest, ["ds", "fetch_id"], "left_semi").select(*CANONICAL_COLUMNS)
 
 

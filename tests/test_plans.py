@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from epiframe.plans import consistency, counties, rollups, trajectories
+from epiframe.sources import fetch_table
 
 
 def _plan(df, mode: str = "formatted") -> str:
@@ -44,3 +45,18 @@ def test_one_scan_per_report_layout(spark, odd_dir):
 
 def test_name_rules_are_not_part_of_the_county_join(spark, tiny_dir):
     assert "California" not in _plan(consistency.consistent_state_totals(spark, tiny_dir))
+
+
+def test_streamed_observations_are_not_shuffled(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr(
+        "uuid() country", "uuid() province", "double(id) confirmed", "double(id) deaths", "double(id) recovered", "rand() lat", "rand() lon",
+        "date_add(date'2020-05-01', int(id % 9)) ds", "id % 2 fetch_id")
+    rows.write.parquet(fetch_table.data_path(str(tmp_path)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")
+    try:
+        current = fetch_table.read_streamed(spark, str(tmp_path))
+        assert "Exchange hashpartitioning" not in _plan(current, "simple")
+        assert current.count() == 10_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
