@@ -46,9 +46,9 @@ def growth_phases(spark: SparkSession, root: str, threshold: float = THRESHOLD,
     return growth_phases_of(align_at_crossing(country_totals(observations(spark, root)), "country", threshold), penalty)
 
 
-def _median(values: Column) -> Column:
-    """Median of an array, the mean of the middle two if their number is even."""
-    ordered, n = F.array_sort(values), F.size(values)
+def _median(values: Column, n: Column) -> Column:
+    """Median of the ``n`` values of an array that are not null, the mean of the middle two if their number is even."""
+    ordered = F.sort_array(values, asc=False)  # nulls last
     return F.when(n > 0, (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2)
 
 
@@ -60,13 +60,15 @@ def unusual_days(new_cases: DataFrame, factor: float = 10.0, weeks: int = 4, lea
     """
     by_day = Window.partitionBy(*PLACE).orderBy("day")
     known = (new_cases.where("ds is not null").withColumn("day", F.unix_date("ds")).withColumn("nth", F.row_number().over(by_day)).where("nth > 1"))
-    same_weekday = F.array_compact(F.array(*[F.max("new_confirmed").over(by_day.rangeBetween(7 * w, 7 * w))
-                                             for w in range(-weeks, weeks + 1) if w]))
-    expected = (known.withColumn("around", same_weekday)
-                .withColumn("expected", F.when(F.size("around") >= least, _median(F.col("around"))))
+    around = {f"week{w}": F.max("new_confirmed").over(by_day.rangeBetween(7 * w, 7 * w)) for w in range(-weeks, weeks + 1) if w}
+    there = sum((F.col(c).isNotNull().cast("int") for c in around), F.lit(0))
+    expected = (known.withColumns(around).withColumn("there", there)
+                .withColumn("expected", F.when(F.col("there") >= least, _median(F.array(*around), F.col("there"))))
                 .withColumn("off", F.abs(F.col("new_confirmed") - F.col("expected"))))
-    usual = _median(F.collect_list("off").over(by_day.rangeBetween(-7 * weeks, 7 * weeks)))
-    return (expected.withColumn("spread", F.greatest(usual, F.lit(1.0))).where(F.col("off") > factor * F.col("spread"))
+    # The spread is at least 1, so most rows are ruled out before their usual distance is sorted for.
+    far = expected.withColumn("offs", F.collect_list("off").over(by_day.rangeBetween(-7 * weeks, 7 * weeks))).where(F.col("off") > factor)
+    usual = _median(F.col("offs"), F.size("offs"))
+    return (far.withColumn("spread", F.greatest(usual, F.lit(1.0))).where(F.col("off") > factor * F.col("spread"))
             .select(*PLACE, "ds", "new_confirmed", "expected", "spread"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from epiframe.plans import consistency, counties, rollups, trajectories
+from epiframe.plans import consistency, counties, phases, rollups, trajectories
 from epiframe.sources import fetch_table
 
 
@@ -60,3 +60,8 @@ def test_streamed_observations_are_not_shuffled(spark, tmp_path):
         assert current.count() == 10_000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_medians_are_sorted_without_a_lambda(spark):
+    rows = spark.createDataFrame([], "country string, province string, ds date, new_confirmed double")
+    assert "lambda" not in _plan(phases.unusual_days(rows))
