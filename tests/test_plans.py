@@ -7,6 +7,7 @@ import io
 
 from epiframe.plans import consistency, counties, phases, rollups, trajectories
 from epiframe.sources import fetch_table
+from epiframe.sources.reports import sort_canonical
 
 
 def _plan(df, mode: str = "formatted") -> str:
@@ -65,3 +66,11 @@ def test_streamed_observations_are_not_shuffled(spark, tmp_path):
 def test_medians_are_sorted_without_a_lambda(spark):
     rows = spark.createDataFrame([], "country string, province string, ds date, new_confirmed double")
     assert "lambda" not in _plan(phases.unusual_days(rows))
+
+
+def test_sorted_parts_hold_a_bounded_number_of_rows(spark):
+    rows = spark.range(2000).selectExpr("if(id % 7 = 0, null, string(id % 50)) country", "string(id) province", "date'2020-05-01' ds")
+    parts = sort_canonical(rows, part_rows=200).rdd.glom().map(lambda p: [(r.country is None, r.country or "", r.province) for r in p]).collect()
+    assert max(map(len, parts)) < 600
+    joined = [r for p in parts for r in p]
+    assert len(joined) == 2000 and joined == sorted(joined)
