@@ -174,6 +174,19 @@ def test_alerts_follow_revisions_and_restarts(spark, tmp_path):
     assert run(late, "b") == {("Chad", "fall", day(3), day(2), 1.0), ("Chad", "fall", day(11), day(3), 7.0), ("Chad", "silent", day(10), day(3), None)}
 
 
+def test_streamed_totals_hold_no_state_and_count_no_file_twice(spark, tmp_path):
+    row = (day(0).strftime("%m-%d-%Y.csv"), at(0), "current", "Chad", None, None, "5", None, None, None, None)
+    for part in range(3):
+        spark.createDataFrame([row], RAW).coalesce(1).write.parquet(str(tmp_path / "in" / f"part={part}"))
+    releases = Releases(spark, f"totals-test/{run_token()}")
+    # With lost progress, all batches come again.
+    for progress in ("first", "again"):
+        raw = spark.readStream.schema(RAW).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in" / "*"))
+        query = start_totals(raw, DEFAULT_RULES, ["country"], releases, str(tmp_path / progress))
+        assert [len(p["stateOperators"]) for p in query.recentProgress] == [0] * len(query.recentProgress) != []
+        assert [(r.country, r.confirmed) for r in releases.read("totals").collect()] == [("Chad", 15.0)]
+
+
 def test_sketches_count_places_of_any_span(spark):
     obs = spark.range(60_000).select(F.concat(F.lit("c"), (F.col("id") % 4000).cast("string")).alias("country"), F.lit(None).cast("string").alias("province"),
                                      F.date_add(F.lit(DAY), (F.col("id") / 2000).cast("int")).alias("ds"))
