@@ -37,3 +37,9 @@ def test_readers_get_the_newest_complete_publication(spark):
         spark.range(n).write.parquet(new_table_path(spark, name))
     os.makedirs(urlparse(new_table_path(spark, name)).path)  # a publication that never finished
     assert spark.read.parquet(current_table_path(spark, name)).count() == 5
+
+
+def test_staged_rows_lie_in_files_of_bounded_length(spark):
+    """However well the columns compress, a task that reads a few MB of them gets a bounded number of rows."""
+    with staged(spark.range(250_000).selectExpr("id % 2 AS x").coalesce(1), "session_test") as rows:
+        assert len(rows.inputFiles()) == 3 and rows.count() == 250_000
