@@ -8,11 +8,14 @@ import random
 import re
 import struct
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from epiframe.llm import exact_dedup, line_dedup, near_dedup, substring_dedup, suffix_dedup, tokens
+from epiframe.llm.tables import likely_among
 
 SCHEMA = "doc_id long, text string, key string, n int, row string, doc string"
 
@@ -176,6 +179,34 @@ def test_near_duplicates(spark):
     assert ids.count(None) == 2
 
 
+def test_near_duplicates_leave_texts_without_partners_in_place(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"{rng.getrandbits(48):x}" for _ in range(2000))) for i in range(250)]
+    rows.append((250, rows[7][1] + " more"))
+    folders = [Path(x) for x in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()]
+    shuffled = lambda: {x: x.stat().st_size for folder in folders for x in folder.rglob("shuffle_*.data")}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with more pairs than can be broadcast
+    try:
+        before = shuffled()
+        found = {r.doc: r.class_doc for r in near_dedup.near_duplicates(docs).collect()}
+        moved = sum(size for x, size in shuffled().items() if x not in before)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == {i: 7 if i == 250 else i for i, _ in rows}
+    assert moved < sum(len(t) for _, t in rows) / 4
+
+
+def test_rows_likely_among_wanted_keys(spark):
+    rows = spark.range(100_000).select(F.col("id").alias("doc"))
+    for wanted in (spark.range(0), spark.range(0, 100_000, 9), spark.range(5, 6)):
+        keys = {r.id for r in wanted.collect()}
+        picked = [r.doc for r in likely_among(rows, wanted.select(F.col("id").alias("doc")), "doc").collect()]
+        assert keys <= set(picked) and len(picked) == len(set(picked))
+        assert len(picked) - len(keys) < 5000
+
+
 def test_near_duplicates_among_many_similar_documents(spark):
     """Versions of one text are 0.76 alike, or a little more, and 0.81 if they share one of their four changes."""
     rng = random.Random(9)
