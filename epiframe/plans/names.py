suggested_name_rules: gather each label's days by place before the shuffle

Symptom: suggested_name_rules shuffled 223 MB for 0.09 GB of report tables, most of it one row per label and day.
Evidence: Grouping by place and day wrote 51 MB, by label and day 116 MB and by label 25 MB, only to list the days of each label.
Fix: Gather rows and days by place in one step, so at most one row per place and task moves, and take a country's days from its places.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1165 -> 481 s, shuffle 3.82 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 973 -> 106 MB; at 6 GB of input CPU 6124 -> 2279 s, shuffle 26.83 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.97 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 537 -> 311 MB; with hot keys, at 1 GB of input CPU 1178 -> 601 s, shuffle 3.82 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 906 -> 106 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import inner_join_keys, null_safe_join
 from ..operators.similar_text import similar_pairs
-from ..session import published
+from ..session import lookup_table, published
 from .rollups import observations, place_totals
 from .sql_common import with_totals
 
@@ -16,13 +16,20 @@ PUNCTUATION = r"[^\p{L}\p{Nd}]"
 
 
 def label_days(obs: DataFrame) -> DataFrame:
-    """``field, scope, label, rows, days``: each country label, and each province label within its country."""
-    labels = F.inline(F.array(
-        F.struct(F.lit("country").alias("field"), F.lit(None).cast("string").alias("scope"), F.col("country").alias("label")),
-        F.struct(F.lit("province").alias("field"), F.col("country").alias("scope"), F.col("province").alias("label"))))
-    days = (obs.groupBy("country", "province", "ds").count().select("ds", "count", labels).where("label is not null")
-            .groupBy("field", "scope", "label", "ds").agg(F.sum("count").alias("rows")))
-    return days.groupBy("field", "scope", "label").agg(F.sum("rows").alias("rows"), F.collect_set("ds").alias("days"))
+    """``field, scope, label, rows, days``: each country label, and each province label within its country.
+
+    The days are gathered by place, so the shuffle moves at most one row per
+    place and task.  A country's days are then those of its places.
+    """
+    by_place = obs.groupBy("country", "province").agg(F.count(F.lit(1)).alias("rows"), F.collect_set("ds").alias("days"))
+    places = lookup_table(by_place, "place_days")
+    provinces = places.where("province is not null").select(
+        F.lit("province").alias("field"), F.col("country").alias("scope"), F.col("province").alias("label"), "rows", "days")
+    known = places.where("country is not null")
+    days = known.select("country", F.explode_outer("days").alias("ds")).distinct().groupBy("country").agg(F.collect_list("ds").alias("days"))
+    countries = known.groupBy("country").agg(F.sum("rows").alias("rows")).join(days, "country").select(
+        F.lit("country").alias("field"), F.lit(None).cast("string").alias("scope"), F.col("country").alias("label"), "rows", "days")
+    return countries.unionByName(provinces)
 
 
 def suggested_rules(labels: DataFrame, most: int = 2) -> DataFrame:

@@ -112,6 +112,16 @@ def test_similar_pairs(spark):
     assert got == {(g, a, b, edits(s, t)) for (g, a, s), (h, b, t) in itertools.product(rows, rows) if g == h and a < b and edits(s, t) <= 2}
 
 
+def test_label_days_counts_repeated_rows_and_missing_values(spark):
+    day, later = dt.date(2020, 4, 1), dt.date(2020, 4, 2)
+    rows = [("Mali", "Gao", day), ("Mali", "Gao", day), ("Mali", "Gao", None), ("Mali", None, later), ("Chad", None, None), (None, "Gao", day), (None, None, day)]
+    got = names.label_days(spark.createDataFrame(rows, "country string, province string, ds date")).collect()
+    assert {(r.field, r.scope, r.label, r.rows, tuple(sorted(r.days))) for r in got} == {
+        ("country", None, "Mali", 4, (day, later)), ("country", None, "Chad", 1, ()),
+        ("province", "Mali", "Gao", 3, (day,)), ("province", None, "Gao", 1, (day,))}
+    assert len(got) == 4
+
+
 def test_suggested_rules(spark):
     day = dt.date(2020, 4, 1)
     rows = ([("Iran", None, day)] * 3 + [("iran.", None, day), ("Irän", "Fars", day), ("Georgia", "Tbilisi", day), ("Georgia", "T'bilisi", day)]

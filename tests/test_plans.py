@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from epiframe.plans import consistency, counties, phases, rollups, trajectories
+from epiframe.plans import consistency, counties, names, phases, rollups, trajectories
 from epiframe.sources import fetch_table
 from epiframe.sources.reports import sort_canonical
 
@@ -74,3 +74,9 @@ def test_sorted_parts_hold_a_bounded_number_of_rows(spark):
     assert max(map(len, parts)) < 600
     joined = [r for p in parts for r in p]
     assert len(joined) == 2000 and joined == sorted(joined)
+
+
+def test_label_days_are_not_shuffled_by_province_and_day(spark):
+    obs = spark.createDataFrame([], "country string, province string, ds date")
+    dealt = [line for line in _plan(names.label_days(obs), "simple").splitlines() if "Exchange hashpartitioning" in line and "ds#" in line]
+    assert dealt and not any("province#" in line or "label#" in line for line in dealt)
