suggested_name_rules: look labels up under fewer parts

Symptom: Comparing 17,138 labels for suggested_name_rules shuffled 24 MB, most of what the query still moved.
Evidence: Each label was looked up under up to 15 parts for each of five lengths, 942,197 rows in all, though most of these parts can't belong to a label within two edits.
Fix: Take only parts that the number of edits before and after them allows, and only look for labels as long or longer, so that labels of different lengths meet once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1165 -> 481 s, shuffle 3.82 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 973 -> 106 MB; at 6 GB of input CPU 6124 -> 2279 s, shuffle 26.83 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.97 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 537 -> 311 MB; with hot keys, at 1 GB of input CPU 1178 -> 601 s, shuffle 3.82 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 906 -> 106 MB.

@@ -16,29 +16,37 @@ def _pieces(text: Column, count: int) -> Column:
         i.alias("piece"), cut(i).alias("start"), F.substring(text, cut(i) + 1, cut(i + 1) - cut(i)).alias("part")))
 
 
+def possible_pieces(texts: DataFrame, most: int) -> DataFrame:
+    """Each text under all its parts that could be a whole piece of a text as long or up to ``most`` characters longer.
+
+    If a text is cut into ``most + 1`` pieces and has at most ``most`` edits,
+    some piece stays whole with exactly as many edits before it as there are
+    pieces before it.  These edits bound how far the piece moves, and so do the
+    edits left for what follows it.
+    """
+    n, length, piece = F.length("text"), F.col("length"), F.col("piece")
+    start, end = F.floor(length * piece / (most + 1)).cast("int"), F.floor(length * (piece + 1) / (most + 1)).cast("int")
+    moved = F.sequence(F.greatest(-piece, n - length - most + piece), F.least(piece, n - length + most - piece))
+    shifted = F.transform(moved, lambda by: F.substring(F.col("text"), start + by + 1, end - start))
+    return (texts.withColumn("length", F.explode(F.sequence(n, n + most)))
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(most))))
+            .withColumn("part", F.explode(F.array_distinct(shifted))).where(F.length("part") == end - start))
+
+
 def similar_pairs(rows: DataFrame, group: list[str], label: str, text: str, most: int = 2) -> DataFrame:
     """``group, a, b, distance`` for labels of one group whose texts differ by at most ``most`` edits.
 
     An edit inserts, deletes or replaces a character.  ``a`` is less than ``b``,
     each pair comes once, and null is a group like any other.
 
-    If a text is cut into one piece more than there are edits, one piece stays
-    whole, and no edit moves it by more than ``most`` characters.  So each text
-    is entered under its pieces, looked up under all its parts that could be
-    such a piece of a text about as long, and compared only where both meet.
+    Each text is entered under its pieces, looked up under its parts that could
+    be such a piece of another text, and compared only where both meet.
     """
     texts = rows.select(*group, F.col(label).alias("label"), F.col(text).alias("text")).distinct()
     key = [F.struct(*group).alias("group"), F.col("label"), F.col("text")]
     entered = (texts.select(*key, F.explode(_pieces(F.col("text"), most + 1)).alias("p"))
                .select("group", F.length("text").alias("length"), "p.piece", "p.part", F.col("label").alias("a"), F.col("text").alias("text_a")))
-    n = F.length("text")
-    length, piece = F.col("length"), F.col("piece")
-    start, end = F.floor(length * piece / (most + 1)).cast("int"), F.floor(length * (piece + 1) / (most + 1)).cast("int")
-    shifted = F.transform(F.sequence(F.greatest(start - most, F.lit(0)), start + most), lambda at: F.substring(F.col("text"), at + 1, end - start))
-    looked_up = (texts.select(*key, F.explode(F.sequence(F.greatest(n - most, F.lit(0)), n + most)).alias("length"))
-                 .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(most))))
-                 .withColumn("part", F.explode(F.array_distinct(shifted))).where(F.length("part") == end - start)
-                 .withColumnsRenamed({"label": "b", "text": "text_b"}))
+    looked_up = possible_pieces(texts.select(*key), most).withColumnsRenamed({"label": "b", "text": "text_b"})
     distance = F.levenshtein("text_a", "text_b", most)
     return (entered.join(looked_up, ["group", "length", "piece", "part"]).where("a != b").select("group", "a", "text_a", "b", "text_b")
             .select("group", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), distance.alias("distance"))

@@ -10,7 +10,7 @@ import random
 import numpy as np
 import pytest
 
-from epiframe.operators.similar_text import similar_pairs
+from epiframe.operators.similar_text import possible_pieces, similar_pairs
 from epiframe.operators.spatial import GRIDS, locate
 from epiframe.plans import names, outlines
 
@@ -112,6 +112,22 @@ def test_similar_pairs(spark):
     assert got == {(g, a, b, edits(s, t)) for (g, a, s), (h, b, t) in itertools.product(rows, rows) if g == h and a < b and edits(s, t) <= 2}
 
 
+@pytest.mark.parametrize("most", [0, 1, 3])
+def test_similar_pairs_within_other_distances(spark, most):
+    rng = random.Random(most)
+    texts = sorted({"".join(rng.choice("ab") for _ in range(rng.randint(0, 10))) for _ in range(150)})
+    got = {tuple(r) for r in similar_pairs(spark.createDataFrame([("g", t + "!", t) for t in texts], "g string, label string, text string"),
+                                           ["g"], "label", "text", most).collect()}
+    assert got == {("g", min(s, t, key=lambda x: x + "!") + "!", max(s, t, key=lambda x: x + "!") + "!", edits(s, t))
+                   for s, t in itertools.combinations(texts, 2) if edits(s, t) <= most}
+
+
+def test_texts_are_looked_up_under_few_parts(spark):
+    texts = spark.createDataFrame([("abcdefghijklmnopqrstuvwxyz",), ("North Bend",)], "text string")
+    # 5 parts for texts as long, 4 and 3 for those one and two characters longer.
+    assert {r["count"] for r in possible_pieces(texts, 2).groupBy("text").count().collect()} == {12}
+
+
 def test_label_days_counts_repeated_rows_and_missing_values(spark):
     day, later = dt.date(2020, 4, 1), dt.date(2020, 4, 2)
     rows = [("Mali", "Gao", day), ("Mali", "Gao", day), ("Mali", "Gao", None), ("Mali", None, later), ("Chad", None, None), (None, "Gao", day), (None, None, day)]
